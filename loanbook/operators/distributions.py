@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from loanbook.functions import aggregates as A
 from loanbook.functions import expressions as X
+from loanbook.operators.cleaning import with_cleaned
 from loanbook.operators.pairs import with_apr
 
 
@@ -117,3 +118,47 @@ def timing_fee_density(wp: DataFrame) -> DataFrame:
         .groupBy("days_to_due", "loan_fee")
         .agg(A.wcount().alias("pair_count"))
     )
+
+
+# Reference SQL (DuckDB) for the tests: histograms by testing every value
+# against every bin's edges, over the plain pair table.
+def _histogram_sql(values: str, bins: int) -> str:
+    return with_cleaned(f""",
+v AS ({values}),
+s AS (SELECT CASE WHEN min(v) IS NULL THEN 0.0 WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+             CASE WHEN max(v) IS NULL THEN 1.0 WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi FROM v),
+b AS (SELECT CAST(i AS INTEGER) AS bin, lo + CAST(i - 1 AS DOUBLE) * (hi - lo) / {bins} AS lower,
+             lo + CAST(i AS DOUBLE) * (hi - lo) / {bins} AS upper
+      FROM s, range(1, {bins + 1}) t(i))
+SELECT b.bin, b.lower, b.upper, COUNT(v.v) AS pair_count
+FROM b LEFT JOIN v ON v.v >= b.lower AND (v.v < b.upper OR b.bin = {bins})
+GROUP BY b.bin, b.lower, b.upper""")
+
+
+DAYS_TO_REPAY_HISTOGRAM_SQL = _histogram_sql(
+    "SELECT CAST(days_to_repay AS DOUBLE) AS v FROM pairs WHERE days_to_repay IS NOT NULL", 30
+)
+
+EARLY_DAYS_HISTOGRAM_SQL = _histogram_sql(
+    "SELECT CAST(greatest(days_to_due, -60) AS DOUBLE) AS v FROM pairs WHERE tenure = 30 AND days_to_due < 0", 30
+)
+
+APR_HISTOGRAM_SQL = _histogram_sql(
+    """SELECT CASE WHEN tenure + days_to_due = 0 AND loan_fee > 0 AND loan_amount > 0 THEN 200.0
+                 ELSE least(greatest(loan_fee / loan_amount * 365 / (tenure + days_to_due) * 100, 0.0), 200.0) END AS v
+       FROM pairs
+       WHERE (tenure + days_to_due = 0 AND loan_fee > 0 AND loan_amount > 0)
+          OR (tenure + days_to_due <> 0 AND loan_amount <> 0 AND loan_fee IS NOT NULL)""",
+    50,
+)
+
+AMOUNT_TIMING_DENSITY_SQL = with_cleaned("""
+SELECT loan_amount, days_to_due, coalesce(repayment_type = 'Automatic', false) AS is_automatic, COUNT(*) AS pair_count
+FROM pairs WHERE days_to_due IS NOT NULL GROUP BY 1, 2, 3""")
+
+EARLY_AMOUNT_DENSITY_SQL = with_cleaned("""
+SELECT loan_amount, days_to_due, COUNT(*) AS pair_count
+FROM pairs WHERE tenure = 30 AND days_to_due < 0 GROUP BY 1, 2""")
+
+TIMING_FEE_DENSITY_SQL = with_cleaned("""
+SELECT days_to_due, loan_fee, COUNT(*) AS pair_count FROM pairs WHERE days_to_due IS NOT NULL GROUP BY 1, 2""")

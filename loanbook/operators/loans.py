@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from loanbook.functions import bands as B
 from loanbook.functions import expressions as X
+from loanbook.operators.cleaning import sql_half_away as _ha
+from loanbook.operators.cleaning import sql_half_even as _he
+from loanbook.operators.cleaning import with_cleaned as _w
 from loanbook.operators.grids import complete_bands, position
 
 AS_OF = "2024-04-30"
@@ -184,3 +187,89 @@ def revenue_forecast(
         X.round_half_even(daily * float(month_days)).alias("forecast_monthly_revenue"),
         X.round_half_even(daily * float(month_days) * float(months)).alias(f"forecast_{months}month_revenue"),
     )
+
+
+# Reference SQL (DuckDB) for the tests, over the raw tables.
+
+FEE_STRUCTURE_SQL = _w(f"""
+SELECT tenure, COUNT(*) AS loan_count,
+       {_ha('AVG(loan_amount)')} AS avg_loan_amount,
+       {_ha('MIN(loan_amount)')} AS min_loan_amount,
+       {_ha('MAX(loan_amount)')} AS max_loan_amount,
+       {_ha('AVG(loan_fee / NULLIF(loan_amount, 0) * 100)')} AS effective_interest_rate
+FROM clean_loans GROUP BY tenure""")
+
+DAILY_VOLUME_SQL = _w(f"""
+SELECT disb_date AS disbursement_date, COUNT(*) AS num_loans,
+       {_ha('SUM(loan_amount)')} AS total_loan_volume, {_ha('SUM(loan_fee)')} AS total_fee_revenue
+FROM clean_loans GROUP BY disb_date""")
+
+BORROWING_FREQUENCY_SQL = _w("""
+SELECT loans_per_customer, COUNT(*) AS customer_count
+FROM (SELECT customer_id, COUNT(*) AS loans_per_customer FROM clean_loans GROUP BY customer_id)
+GROUP BY loans_per_customer""")
+
+TENURE_PROFILE_SQL = _w(f"""
+SELECT tenure, COUNT(loan_amount) AS loan_count,
+       {_he('coalesce(SUM(loan_amount), 0)')} AS total_amount, {_he('AVG(loan_amount)')} AS avg_amount,
+       {_he('MIN(loan_amount)')} AS min_amount, {_he('MAX(loan_amount)')} AS max_amount,
+       {_he('coalesce(SUM(loan_fee), 0)')} AS total_fee, {_he('AVG(loan_fee)')} AS avg_fee,
+       {_he('AVG(effective_rate)')} AS avg_effective_rate
+FROM clean_loans GROUP BY tenure""")
+
+AMOUNT_DISTRIBUTION_SQL = _w("""
+, b AS (
+  SELECT tenure, CASE WHEN loan_amount > 0 AND loan_amount <= 500 THEN '(0, 500]'
+                      WHEN loan_amount > 500 AND loan_amount <= 1000 THEN '(500, 1000]'
+                      WHEN loan_amount > 1000 AND loan_amount <= 2000 THEN '(1000, 2000]'
+                      WHEN loan_amount > 2000 AND loan_amount <= 3000 THEN '(2000, 3000]'
+                      WHEN loan_amount > 3000 AND loan_amount <= 3500 THEN '(3000, 3500]' END AS amount_bracket
+  FROM clean_loans
+), brackets(amount_bracket) AS (VALUES ('(0, 500]'), ('(500, 1000]'), ('(1000, 2000]'), ('(2000, 3000]'), ('(3000, 3500]'))
+SELECT t.tenure, k.amount_bracket, COUNT(b.tenure) AS loan_count
+FROM (SELECT DISTINCT tenure FROM b WHERE amount_bracket IS NOT NULL) t CROSS JOIN brackets k
+LEFT JOIN b ON b.tenure = t.tenure AND b.amount_bracket = k.amount_bracket
+GROUP BY t.tenure, k.amount_bracket""").replace("\n\n, b AS", ", b AS")
+
+MONTHLY_ORIGINATIONS_SQL = _w(f"""
+SELECT month, loan_count, total_amount, total_fee,
+       CAST(row_number() OVER (ORDER BY month) - 1 AS INTEGER) AS month_index
+FROM (SELECT CAST(date_trunc('month', disb_date) AS DATE) AS month, COUNT(loan_amount) AS loan_count,
+             {_he('coalesce(SUM(loan_amount), 0)')} AS total_amount, {_he('coalesce(SUM(loan_fee), 0)')} AS total_fee
+      FROM clean_loans GROUP BY 1)""")
+
+CUSTOMER_BEHAVIOUR_SQL = _w("""
+SELECT COUNT(*) AS unique_customers, COUNT(*) FILTER (WHERE n > 1) AS customers_with_multiple_loans,
+       MAX(n) AS max_loans_per_customer
+FROM (SELECT customer_id, COUNT(*) AS n FROM clean_loans WHERE customer_id IS NOT NULL GROUP BY customer_id)""")
+
+REPEAT_CUSTOMERS_SQL = _w("""
+SELECT customer_id, COUNT(*) AS loan_count FROM clean_loans WHERE customer_id IS NOT NULL
+GROUP BY customer_id HAVING COUNT(*) > 1""")
+
+ACTIVE_LOANS_SQL = _w("SELECT * FROM clean_loans WHERE due_date > DATE '2024-04-30'")
+
+CREDIT_EXPOSURE_SQL = _w(f"""
+SELECT tenure, COUNT(loan_amount) AS loan_count, {_he('coalesce(SUM(loan_amount), 0)')} AS total_amount,
+       {_he('coalesce(SUM(loan_fee), 0)')} AS total_fee
+FROM clean_loans WHERE due_date > DATE '2024-04-30' GROUP BY tenure""")
+
+AVAILABLE_TENURES_SQL = _w("""
+SELECT tenure, CAST(row_number() OVER (ORDER BY tenure) AS INTEGER) AS position
+FROM (SELECT DISTINCT tenure FROM clean_loans)""")
+
+DAILY_REVENUE_SQL = _w("""
+SELECT disb_date, daily_fee,
+       CASE WHEN COUNT(*) OVER w = 30 THEN AVG(daily_fee) OVER w END AS moving_avg_revenue
+FROM (SELECT disb_date, coalesce(SUM(loan_fee), 0) AS daily_fee FROM clean_loans GROUP BY disb_date)
+WINDOW w AS (ORDER BY disb_date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)""")
+
+REVENUE_FORECAST_SQL = _w(f"""
+, daily AS (
+  SELECT disb_date,
+         CASE WHEN COUNT(*) OVER w = 30 THEN AVG(daily_fee) OVER w END AS moving_avg_revenue
+  FROM (SELECT disb_date, coalesce(SUM(loan_fee), 0) AS daily_fee FROM clean_loans GROUP BY disb_date)
+  WINDOW w AS (ORDER BY disb_date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
+), f AS (SELECT AVG(moving_avg_revenue) AS d FROM (SELECT * FROM daily ORDER BY disb_date DESC LIMIT 30))
+SELECT {_he('d')} AS forecast_daily_revenue, {_he('d * 30')} AS forecast_monthly_revenue,
+       {_he('d * 30 * 3')} AS forecast_3month_revenue FROM f""").replace("\n\n, daily AS", ", daily AS")

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from loanbook.functions import aggregates as A
 from loanbook.functions import bands as B
 from loanbook.functions import expressions as X
+from loanbook.operators.cleaning import sql_half_even as _he
+from loanbook.operators.cleaning import with_cleaned as _w
 from loanbook.operators.grids import complete_bands
 from loanbook.operators.pairs import with_apr
 
@@ -313,3 +315,149 @@ def expected_vs_actual_days(wp: DataFrame) -> DataFrame:
         R(A.wmean(F.col("tenure"), integral=True)).alias("avg_tenure"),
         R(A.wmean(F.col("tenure") + _days_due(), integral=True)).alias("avg_actual_days"),
     )
+
+
+# Reference SQL (DuckDB) for the tests: the same analyses over the plain,
+# fanned-out pair table (no weighting), from the raw tables.
+def _share(cond: str, rows: str = "*") -> str:
+    return f"CAST(COUNT({rows}) FILTER (WHERE {cond}) AS DOUBLE) / NULLIF(COUNT({rows}), 0)"
+
+
+_AUTO_SQL = "repayment_type = 'Automatic'"
+
+REPAYMENT_TIMING_SQL = _w(f"""
+SELECT tenure, {_he('AVG(days_to_repay)')} AS avg_days_to_repay, {_he('stddev_samp(days_to_repay)')} AS std_days_to_repay,
+       MIN(days_to_repay) AS min_days_to_repay, MAX(days_to_repay) AS max_days_to_repay
+FROM pairs GROUP BY tenure""")
+
+REPAYMENT_BY_SIZE_SQL = _w(f"""
+SELECT b.loan_size_category, {_he('AVG(p.days_to_repay)')} AS avg_days_to_repay,
+       COUNT(p.days_to_repay) AS dated_pairs, {_he('coalesce(SUM(p.amount), 0)')} AS total_amount_repaid
+FROM size_bands b LEFT JOIN pairs p ON p.loan_size_category = b.loan_size_category
+GROUP BY b.loan_size_category""")
+
+EARLY_BY_TENURE_SQL = _w(f"""
+SELECT tenure, COUNT(*) AS early_pairs, {_he('AVG(days_to_due)')} AS avg_days_to_due,
+       MIN(days_to_due) AS min_days_to_due, {_he('AVG(loan_amount)')} AS avg_loan_amount,
+       {_he('coalesce(SUM(loan_amount), 0)')} AS total_loan_amount
+FROM pairs WHERE days_to_due < 0 GROUP BY tenure""")
+
+TIMING_DISTRIBUTION_SQL = _w(f""",
+bands(payment_category, band_order) AS (VALUES ('Very Early (>7 days)', 1), ('Early (1-7 days)', 2), ('On Time', 3),
+  ('Late (1 day)', 4), ('Late (2-7 days)', 5), ('Very Late (>7 days)', 6))
+SELECT b.payment_category, b.band_order, COUNT(p.payment_category) AS pair_count,
+       {_he('CAST(COUNT(p.payment_category) AS DOUBLE) / (SELECT COUNT(*) FROM pairs) * 100')} AS pct_of_all_pairs
+FROM bands b LEFT JOIN pairs p ON p.payment_category = b.payment_category
+GROUP BY b.payment_category, b.band_order""")
+
+EARLY_PATTERNS_SQL = _w(f""",
+e AS (SELECT * FROM pairs WHERE days_to_due < 0 AND loan_size_category IS NOT NULL)
+SELECT t.tenure, b.loan_size_category, COUNT(e.tenure) AS early_pairs, {_he('AVG(e.days_to_due)')} AS avg_days_to_due,
+       MIN(e.days_to_due) AS min_days_to_due, {_he('AVG(e.loan_amount)')} AS avg_loan_amount,
+       {_he(_share("e." + _AUTO_SQL, "e.tenure") + " * 100")} AS auto_pct
+FROM (SELECT DISTINCT tenure FROM e) t CROSS JOIN size_bands b
+LEFT JOIN e ON e.tenure = t.tenure AND e.loan_size_category = b.loan_size_category
+GROUP BY t.tenure, b.loan_size_category""")
+
+SIZE_PAYMENT_PROFILE_SQL = _w(f"""
+SELECT b.loan_size_category, COUNT(p.tenure) AS pair_count, {_he('AVG(p.loan_amount)')} AS avg_loan_amount,
+       {_he('coalesce(SUM(p.loan_amount), 0)')} AS total_loan_amount, {_he('AVG(p.days_to_due)')} AS avg_days_to_due,
+       {_he('stddev_samp(p.days_to_due)')} AS std_days_to_due,
+       {_he(_share("p." + _AUTO_SQL, "p.tenure") + " * 100")} AS auto_pct
+FROM size_bands b LEFT JOIN pairs p ON p.loan_size_category = b.loan_size_category
+GROUP BY b.loan_size_category""")
+
+SIZE_BY_PAYMENT_TYPE_SQL = _w(f""",
+t AS (SELECT * FROM pairs WHERE loan_size_category IS NOT NULL AND repayment_type IS NOT NULL)
+SELECT b.loan_size_category, k.repayment_type, COUNT(t.tenure) AS pair_count,
+       {_he('AVG(t.loan_amount)')} AS avg_loan_amount, {_he('AVG(t.days_to_due)')} AS avg_days_to_due
+FROM size_bands b CROSS JOIN (SELECT DISTINCT repayment_type FROM t) k
+LEFT JOIN t ON t.loan_size_category = b.loan_size_category AND t.repayment_type = k.repayment_type
+GROUP BY b.loan_size_category, k.repayment_type""")
+
+EARLY_SHARE_BY_SIZE_SQL = _w(f""",
+s AS (
+  SELECT b.loan_size_category, b.size_order, {_he(_share("p.days_to_due < 0", "p.tenure") + " * 100")} AS early_pct
+  FROM size_bands b LEFT JOIN pairs p ON p.loan_size_category = b.loan_size_category
+  GROUP BY b.loan_size_category, b.size_order)
+SELECT loan_size_category, early_pct,
+       CAST(row_number() OVER (ORDER BY early_pct ASC NULLS LAST, size_order) AS INTEGER) AS rank
+FROM s""")
+
+DAYS_TO_DUE_MATRIX_SQL = _w(f""",
+t AS (SELECT * FROM pairs WHERE loan_size_category IS NOT NULL AND repayment_type IS NOT NULL)
+SELECT b.loan_size_category,
+       {_he("AVG(t.days_to_due) FILTER (WHERE t.repayment_type = 'Automatic')")} AS automatic_avg_days_to_due,
+       {_he("AVG(t.days_to_due) FILTER (WHERE t.repayment_type = 'Manual')")} AS manual_avg_days_to_due
+FROM size_bands b LEFT JOIN t ON t.loan_size_category = b.loan_size_category
+GROUP BY b.loan_size_category""")
+
+PAYMENT_MIX_BY_SIZE_SQL = _w("""
+SELECT loan_size_category,
+       CASE WHEN COUNT(*) FILTER (WHERE repayment_type = 'Automatic') > 0
+            THEN CAST(COUNT(*) FILTER (WHERE repayment_type = 'Automatic') AS DOUBLE) / COUNT(*) END AS automatic_share,
+       CASE WHEN COUNT(*) FILTER (WHERE repayment_type = 'Manual') > 0
+            THEN CAST(COUNT(*) FILTER (WHERE repayment_type = 'Manual') AS DOUBLE) / COUNT(*) END AS manual_share
+FROM pairs WHERE loan_size_category IS NOT NULL AND repayment_type IS NOT NULL
+GROUP BY loan_size_category""")
+
+PRODUCT_AMOUNT_RANGES_SQL = _w(f""",
+ranges(amount_range, lo, hi) AS (VALUES ('Small (<= 500)', 0, 500), ('Medium (501-1500)', 500, 1500),
+  ('Large (1501-2500)', 1500, 2500), ('Extra Large (2501+)', 2500, 3500)),
+p30 AS (SELECT * FROM pairs WHERE tenure = 30)
+SELECT k.amount_range, COUNT(p.tenure) AS pair_count, {_he('AVG(p.loan_amount)')} AS avg_loan_amount,
+       {_he('AVG(p.days_to_due)')} AS avg_days_to_due, {_he('stddev_samp(p.days_to_due)')} AS std_days_to_due,
+       {_he(_share("p." + _AUTO_SQL, "p.tenure"))} AS auto_fraction
+FROM ranges k LEFT JOIN p30 p ON p.loan_amount > k.lo AND p.loan_amount <= k.hi
+GROUP BY k.amount_range""")
+
+PRODUCT_EARLINESS_SQL = _w(f""",
+bands(earliness, lo, hi) AS (VALUES ('Very Early (>2 weeks)', -100000, -15), ('Somewhat Early (1-2 weeks)', -14, -8),
+  ('Slightly Early (<1 week)', -7, -1)),
+e AS (SELECT * FROM pairs WHERE tenure = 30 AND days_to_due < 0)
+SELECT b.earliness, COUNT(e.tenure) AS pair_count, {_he('AVG(e.loan_amount)')} AS avg_loan_amount,
+       {_he(_share("e." + _AUTO_SQL, "e.tenure") + " * 100")} AS auto_pct
+FROM bands b LEFT JOIN e ON e.days_to_due BETWEEN b.lo AND b.hi
+GROUP BY b.earliness""")
+
+PRODUCT_REPEAT_BORROWERS_SQL = _w(f"""
+SELECT COUNT(*) AS total_customers, COUNT(*) FILTER (WHERE n > 1) AS repeat_customers,
+       {_he('CAST(COUNT(*) FILTER (WHERE n > 1) AS DOUBLE) / NULLIF(COUNT(*), 0) * 100')} AS repeat_pct,
+       {_he('AVG(n) FILTER (WHERE n > 1)')} AS avg_pairs_per_repeat_customer
+FROM (SELECT customer_id, COUNT(*) AS n FROM pairs WHERE tenure = 30 AND customer_id IS NOT NULL GROUP BY customer_id)""")
+
+PRODUCT_KEY_FINDINGS_SQL = _w(f"""
+SELECT {_he(_share("days_to_due < 0") + " * 100")} AS early_pct,
+       {_he('AVG(abs(days_to_due)) FILTER (WHERE days_to_due < 0)')} AS avg_days_early,
+       {_he(_share(_AUTO_SQL) + " * 100")} AS auto_pct
+FROM pairs WHERE tenure = 30""")
+
+EARLY_PAYMENT_SUMMARY_SQL = _w(f"""
+SELECT COUNT(*) FILTER (WHERE days_to_due < 0) AS early_pairs,
+       {_he(_share("days_to_due < 0") + " * 100")} AS early_pct,
+       {_he('coalesce(SUM(loan_amount) FILTER (WHERE days_to_due < 0), 0)')} AS early_loan_amount,
+       {_he('coalesce(SUM(loan_fee) FILTER (WHERE days_to_due < 0), 0)')} AS early_loan_fee
+FROM pairs""")
+
+REVENUE_BY_PAYMENT_TYPE_SQL = _w(f""",
+a AS (SELECT *, tenure + days_to_due AS actual_days,
+             CASE WHEN tenure + days_to_due <> 0 AND loan_amount <> 0
+                  THEN loan_fee / loan_amount * 365 / (tenure + days_to_due) * 100 END AS effective_apr
+      FROM pairs WHERE repayment_type IS NOT NULL)
+SELECT repayment_type, COUNT(loan_amount) AS pair_count, {_he('coalesce(SUM(loan_amount), 0)')} AS total_loan_amount,
+       {_he('coalesce(SUM(loan_fee), 0)')} AS total_fee, {_he('AVG(effective_apr)')} AS avg_effective_apr,
+       {_he('AVG(actual_days)')} AS avg_actual_days, COUNT(*) FILTER (WHERE actual_days = 0) AS zero_day_pairs
+FROM a GROUP BY repayment_type""")
+
+MANUAL_PAYMENT_PROFILE_SQL = _w(f"""
+SELECT COUNT(*) AS type_pairs, COUNT(*) FILTER (WHERE days_to_due < 0) AS early_pairs,
+       {_he(_share("days_to_due < 0") + " * 100")} AS early_pct,
+       {_he('AVG(abs(days_to_due)) FILTER (WHERE days_to_due < 0)')} AS avg_days_early
+FROM pairs WHERE repayment_type = 'Manual'""")
+
+FORGONE_REVENUE_SQL = _w(f"""
+SELECT {_he('coalesce(SUM(abs(days_to_due) * (loan_fee / tenure)), 0)')} AS forgone_revenue
+FROM pairs WHERE repayment_type = 'Manual' AND days_to_due < 0""")
+
+EXPECTED_VS_ACTUAL_DAYS_SQL = _w(f"""
+SELECT {_he('AVG(tenure)')} AS avg_tenure, {_he('AVG(tenure + days_to_due)')} AS avg_actual_days FROM pairs""")

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions import bands as B
+from loanbook.operators.cleaning import with_cleaned
 
 PAIR_COLUMNS = [
     "customer_id", "disb_date", "tenure", "loan_amount", "loan_fee", "due_date",
@@ -158,3 +159,22 @@ def manual_early_pairs(apr_pairs: DataFrame, kind: str = "Manual") -> DataFrame:
         "daily_fee",
         ((-F.col("days_to_due")) * F.col("daily_fee")).alias("forgone_fee"),
     )
+
+
+# Reference SQL (DuckDB) for the tests, over the raw tables.
+LOAN_PAIRS_SQL = with_cleaned("SELECT * FROM pairs")
+
+PAIR_APR_SQL = with_cleaned("""
+SELECT customer_id, disb_date, tenure, loan_amount, loan_fee, repayment_type, days_to_due,
+       tenure + days_to_due AS actual_days,
+       CASE WHEN tenure + days_to_due <> 0 AND loan_amount <> 0
+            THEN loan_fee / loan_amount * 365 / (tenure + days_to_due) * 100 END AS effective_apr,
+       loan_fee / tenure AS daily_fee
+FROM pairs""")
+
+PAIRS_IN_DAY_RANGE_SQL = with_cleaned("SELECT * FROM pairs WHERE days_to_due IS NOT NULL")
+
+MANUAL_EARLY_PAIRS_SQL = with_cleaned("""
+SELECT customer_id, disb_date, tenure, loan_amount, loan_fee, repayment_type, -days_to_due AS days_early,
+       loan_fee / tenure AS daily_fee, -days_to_due * (loan_fee / tenure) AS forgone_fee
+FROM pairs WHERE repayment_type = 'Manual' AND days_to_due < 0""")

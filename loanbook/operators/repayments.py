@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions import expressions as X
+from loanbook.operators.cleaning import sql_half_away as _ha
+from loanbook.operators.cleaning import sql_half_even as _he
+from loanbook.operators.cleaning import with_cleaned as _w
 
 
 def repayments_by_type(repayments: DataFrame) -> DataFrame:
@@ -90,3 +93,37 @@ def repayment_mix(repayments: DataFrame) -> DataFrame:
     }).where(F.col("repayment_type").isNotNull())
     rank = F.row_number().over(Window.orderBy(F.col("repayment_count").desc(), F.col("repayment_type")))
     return out.withColumn("rank", rank).orderBy("rank")
+
+
+# Reference SQL (DuckDB) for the tests, over the raw tables.
+
+REPAYMENTS_BY_TYPE_SQL = f"""
+SELECT repayment_type, COUNT(*) AS repayment_count, {_ha('SUM(amount)')} AS total_repaid,
+       {_ha('AVG(amount)')} AS avg_repayment_amount
+FROM repayments GROUP BY repayment_type"""
+
+MONTHLY_COLLECTIONS_SQL = f"""
+SELECT substr(CAST(rep_month AS VARCHAR), 1, 4) AS year, substr(CAST(rep_month AS VARCHAR), 5, 2) AS month,
+       COUNT(DISTINCT customer_id) AS unique_customers, COUNT(*) AS repayment_count,
+       {_ha('SUM(amount)')} AS total_repaid
+FROM repayments GROUP BY 1, 2"""
+
+STREAM_MONTHLY_COLLECTIONS_SQL = f"""
+WITH all_rows AS (
+  SELECT customer_id, amount, rep_month FROM repayments
+  UNION ALL SELECT customer_id, amount, rep_month FROM repayment_batches)
+SELECT substr(CAST(rep_month AS VARCHAR), 1, 4) AS year, substr(CAST(rep_month AS VARCHAR), 5, 2) AS month,
+       COUNT(DISTINCT customer_id) AS unique_customers, COUNT(*) AS repayment_count,
+       {_ha('SUM(amount)')} AS total_repaid
+FROM all_rows GROUP BY 1, 2"""
+
+REPAYMENT_MIX_SQL = f"""
+SELECT repayment_type, repayment_count,
+       {_he('repayment_count * 100.0 / total')} AS pct_of_all,
+       {_he('repayment_count * 100.0 / typed')} AS pct_of_typed,
+       CAST(row_number() OVER (ORDER BY repayment_count DESC, repayment_type) AS INTEGER) AS rank
+FROM (SELECT repayment_type, COUNT(*) AS repayment_count,
+             SUM(COUNT(*)) OVER () AS total,
+             SUM(COUNT(*)) FILTER (WHERE repayment_type IS NOT NULL) OVER () AS typed
+      FROM repayments GROUP BY repayment_type)
+WHERE repayment_type IS NOT NULL"""
