@@ -66,3 +66,26 @@ def assert_same(spark_df, folder: str, sql: str, max_report: int = 5) -> None:
     want.sort(key=_key)
     bad = [(g, w) for g, w in zip(got, want) if not all(_close(a, b) for a, b in zip(g, w))]
     assert not bad, f"{len(bad)} rows differ, e.g. " + "; ".join(f"{g} != {w}" for g, w in bad[:max_report])
+
+
+def assert_same_fingerprint(spark_df, folder: str, sql: str) -> None:
+    """For large row tables: same columns, row count and per-column count, min, max (and sum of numbers)."""
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    numeric = (T.NumericType,)
+    spark_aggs, duck_aggs = [F.count(F.lit(1))], ["COUNT(*)"]
+    for field in spark_df.schema.fields:
+        c, q = F.col(field.name), f'"{field.name}"'
+        spark_aggs += [F.count(c), F.min(c), F.max(c)]
+        duck_aggs += [f"COUNT({q})", f"MIN({q})", f"MAX({q})"]
+        if isinstance(field.dataType, numeric):
+            spark_aggs.append(F.sum(c.cast("double")))
+            duck_aggs.append(f"SUM(CAST({q} AS DOUBLE))")
+    cols, _ = duck_rows(folder, sql + " LIMIT 0")
+    assert spark_df.columns == cols, f"columns differ: {spark_df.columns} != {cols}"
+    got = [_norm(v) for v in spark_df.agg(*spark_aggs).collect()[0]]
+    _, want_rows = duck_rows(folder, f"SELECT {', '.join(duck_aggs)} FROM ({sql}) q")
+    want = [_norm(v) for v in want_rows[0]]
+    bad = [(i, g, w) for i, (g, w) in enumerate(zip(got, want)) if not _close(g, w)]
+    assert not bad, f"fingerprint differs at {bad[:5]}"
