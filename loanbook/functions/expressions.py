@@ -6,7 +6,7 @@ run inside whole-stage code generation and never leave the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Two-digit years from this value on belong to the previous century
@@ -33,26 +33,18 @@ def _unshift_century(ts: Column, is_date: bool) -> Column:
     return F.when(F.year(ts) >= CENTURY_PIVOT_YEAR, back).otherwise(ts)
 
 
-def parse_timestamp_ntz(text: Column, fmt: str) -> Column:
-    """Zone-less timestamp of ``text`` in ``fmt``, or NULL when it does not parse.
-
-    ``try_to_timestamp`` only tests the format; the value comes from
-    ``to_timestamp_ntz`` so that wall-clock times inside a daylight-saving gap of
-    the session zone are kept as written.  Works with ANSI mode on or off.
-    Two-digit years from 69 on are moved back a century.
-    """
-    ok = F.try_to_timestamp(text, F.lit(fmt)).isNotNull()
-    return _unshift_century(F.when(ok, F.to_timestamp_ntz(text, F.lit(fmt))), is_date=False)
-
-
-def loan_date(text: Column, strict: bool = True) -> Column:
+def loan_date(text: Column, strict: bool = True, parsed: Column | None = None) -> Column:
     """Date of day-month-year text such as ``02-Jan-24``, ``2-JAN-24``.
 
     One- or two-digit day, English month abbreviation in any case, two-digit
     year.  With ``strict`` a value that does not parse fails the job.
+    ``parsed`` may carry ``try_to_date(text, DATE_FORMAT)`` computed in an
+    earlier projection, so the text is parsed once per row.
     """
-    parsed = _unshift_century(F.try_to_date(text, DATE_FORMAT), is_date=True)
-    return F.coalesce(parsed, _fail("unparseable loan date: ", text)) if strict else parsed
+    if parsed is None:
+        parsed = F.try_to_date(text, DATE_FORMAT)
+    value = _unshift_century(parsed, is_date=True)
+    return F.coalesce(value, _fail("unparseable loan date: ", text)) if strict else value
 
 
 def tenure_days(text: Column, strict: bool = True) -> Column:
@@ -72,24 +64,45 @@ def normalise_time_text(text: Column) -> Column:
     ).otherwise(text)
 
 
-def analysis_payment_time(text: Column) -> Column:
-    """Payment time as the analysis reads it; NULL when unreadable.
+def _try_parse_ntz(text: Column, fmt: str, needs: str) -> Column:
+    """Zone-less timestamp of ``text`` in ``fmt``, or NULL when it does not parse.
 
-    After :func:`normalise_time_text` the text is read as a colon time with a
-    12-hour clock, else as a bare date at midnight.  A non-zero fraction or a
-    dotted time without fraction is unreadable.
+    ``try_to_timestamp`` only tests the format; the value comes from
+    ``to_timestamp_ntz`` so that wall-clock times inside a daylight-saving gap of
+    the session zone are kept as written.  Works with ANSI mode on or off.
+    ``needs`` is a literal of ``fmt`` (such as ``:``), so text without it cannot
+    parse and skips the parser's failure path.
     """
-    norm = normalise_time_text(text)
-    return F.coalesce(parse_timestamp_ntz(norm, ANALYSIS_TIME_FORMAT), parse_timestamp_ntz(norm, DATE_FORMAT))
+    ok = (F.instr(text, needs) > 0) & F.try_to_timestamp(text, F.lit(fmt)).isNotNull()
+    return F.when(ok, F.to_timestamp_ntz(text, F.lit(fmt)))
+
 
+def with_payment_time(df: DataFrame, source: str, target: str, reader: str = "analysis") -> DataFrame:
+    """Add ``target``: the payment time of text column ``source``; NULL when unreadable.
 
-def loader_payment_time(text: Column) -> Column:
-    """Payment time as the loader reads it; NULL when unreadable.
+    ``reader="analysis"``: after :func:`normalise_time_text` the text is read as
+    a colon time with a 12-hour clock, else as a bare date at midnight; a
+    non-zero fraction or a dotted time without fraction is unreadable.
+    ``reader="loader"``: a dotted time with a one-to-nine digit fraction (kept to
+    the microsecond), else a bare date at midnight; the colon form is
+    unreadable.  Two-digit years from 69 on are moved back a century.
 
-    A dotted time with a one-to-nine digit fraction (kept to the microsecond),
-    else a bare date at midnight.  The colon form is unreadable here.
+    Each step is its own projection, so the optimizer keeps every parse as one
+    evaluation per row instead of inlining it into each later reference.
     """
-    return F.coalesce(parse_timestamp_ntz(text, LOADER_TIME_FORMAT), parse_timestamp_ntz(text, DATE_FORMAT))
+    if reader == "analysis":
+        text, time_format, time_mark = normalise_time_text(F.col(source)), ANALYSIS_TIME_FORMAT, ":"
+    elif reader == "loader":
+        text, time_format, time_mark = F.col(source), LOADER_TIME_FORMAT, "."
+    else:
+        raise ValueError(f"unknown payment time reader: {reader}")
+    steps = df.withColumn("_pt_text", text)
+    steps = steps.withColumn("_pt_time", _try_parse_ntz(F.col("_pt_text"), time_format, time_mark))
+    steps = steps.withColumn(
+        "_pt_any",
+        F.coalesce(F.col("_pt_time"), F.when(~F.col("_pt_text").contains(" "), _try_parse_ntz(F.col("_pt_text"), DATE_FORMAT, "-"))),
+    )
+    return steps.withColumn(target, _unshift_century(F.col("_pt_any"), is_date=False)).drop("_pt_text", "_pt_time", "_pt_any")
 
 
 def month_from_code(code: Column, strict: bool = True) -> Column:

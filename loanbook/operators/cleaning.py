@@ -21,9 +21,10 @@ def clean_loans(raw: DataFrame, derive: bool = True) -> DataFrame:
     NULL for a missing value or zero principal) are added.  Every input row is
     kept, copies included.
     """
-    typed = raw.select(
+    parsed = raw.withColumn("_disb_date", F.try_to_date(F.col("disb_date"), X.DATE_FORMAT))
+    typed = parsed.select(
         F.col("customer_id").cast("bigint").alias("customer_id"),
-        X.loan_date(F.col("disb_date")).alias("disb_date"),
+        X.loan_date(F.col("disb_date"), parsed=F.col("_disb_date")).alias("disb_date"),
         X.tenure_days(F.col("tenure")).alias("tenure"),
         F.col("loan_amount").cast("double").alias("loan_amount"),
         F.col("loan_fee").cast("double").alias("loan_fee"),
@@ -39,14 +40,16 @@ def clean_loans(raw: DataFrame, derive: bool = True) -> DataFrame:
 def clean_repayments(raw: DataFrame) -> DataFrame:
     """Type raw repayments as the analysis does.
 
-    Payment times are read with :func:`~loanbook.functions.expressions.analysis_payment_time`
-    (unreadable ones become NULL and the row stays); the booking month becomes the
-    first day of that month and an invalid one fails the job.  Other columns pass
-    through unchanged.
+    Payment times are read with the analysis reader of
+    :func:`~loanbook.functions.expressions.with_payment_time` (unreadable ones
+    become NULL and the row stays); the booking month becomes the first day of
+    that month and an invalid one fails the job.  Other columns pass through
+    unchanged.
     """
-    return raw.select(
+    timed = X.with_payment_time(raw, "date_time", "_payment_time", "analysis")
+    return timed.select(
         F.col("customer_id").cast("bigint").alias("customer_id"),
-        X.analysis_payment_time(F.col("date_time")).alias("date_time"),
+        F.col("_payment_time").alias("date_time"),
         F.col("amount").cast("double").alias("amount"),
         X.month_from_code(F.col("rep_month")).alias("rep_month"),
         F.col("repayment_type"),
@@ -56,14 +59,16 @@ def clean_repayments(raw: DataFrame) -> DataFrame:
 def clean_repayments_loader(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Type raw repayments as the loader does before storing them.
 
-    Payment times are read with :func:`~loanbook.functions.expressions.loader_payment_time`;
-    the booking month stays the integer ``YYYYMM``.  ``keep`` names extra leading
-    columns to carry through (such as ``batch_id``).
+    Payment times are read with the loader reader of
+    :func:`~loanbook.functions.expressions.with_payment_time`; the booking month
+    stays the integer ``YYYYMM``.  ``keep`` names extra leading columns to carry
+    through (such as ``batch_id``).
     """
-    return raw.select(
+    timed = X.with_payment_time(raw, "date_time", "_payment_time", "loader")
+    return timed.select(
         *[F.col(c) for c in keep],
         F.col("customer_id").cast("bigint").alias("customer_id"),
-        X.loader_payment_time(F.col("date_time")).alias("date_time"),
+        F.col("_payment_time").alias("date_time"),
         F.col("amount").cast("double").alias("amount"),
         F.col("rep_month").cast("int").alias("rep_month"),
         F.col("repayment_type"),
@@ -76,7 +81,8 @@ def unparsed_repayment_times(raw: DataFrame) -> DataFrame:
     Rows are returned unchanged (the raw text as ``raw_date_time``), copies
     included; their number equals the NULL times of :func:`clean_repayments`.
     """
-    return raw.where(X.analysis_payment_time(F.col("date_time")).isNull()).select(
+    timed = X.with_payment_time(raw, "date_time", "_payment_time", "analysis")
+    return timed.where(F.col("_payment_time").isNull()).select(
         F.col("customer_id").cast("bigint").alias("customer_id"),
         F.col("date_time").cast("string").alias("raw_date_time"),
         F.col("amount").cast("double").alias("amount"),
