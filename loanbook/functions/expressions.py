@@ -158,6 +158,29 @@ def percent(num: Column, den: Column) -> Column:
     return ratio(num, den) * 100.0
 
 
+def holds(pred: Column) -> Column:
+    """``pred`` with NULL read as false, for filters over derived columns.
+
+    A plain comparison lets the optimizer infer ``IS NOT NULL`` for every
+    column inside it and push that test down to the scan, where an expensive
+    derivation (such as the payment-time parse behind ``days_to_due``) would be
+    evaluated a second time per row.  A ``coalesce`` is not null-intolerant, so
+    nothing is inferred and the derivation runs once.
+    """
+    return F.coalesce(pred, F.lit(False))
+
+
+def present(col: Column, smallest: float = -(2**31)) -> Column:
+    """``col IS NOT NULL`` in the form :func:`holds` explains.
+
+    ``smallest`` is the least value of the column's type: the default suits
+    32-bit integers, ``float("-inf")`` suits doubles (NaN sorts above every
+    number).  Every non-NULL value is at least that, so the test is exact;
+    ``IS NOT NULL`` itself would again be pushed down to the scan.
+    """
+    return holds(col >= F.lit(smallest))
+
+
 def is_exactly(col: Column, value: str) -> Column:
     """True only for an exact, case- and space-sensitive match; NULL gives false."""
     return col.eqNullSafe(F.lit(value))

@@ -1,8 +1,9 @@
 """Distribution tables: equal-width histograms and scatter densities over pairs.
 
-A histogram's bounds are two scalar subqueries (``min``/``max``) over the
-values; bins are assigned with the exact edge formula and counted with a
-partial aggregation, so only ``bins`` rows are shuffled per task.
+A histogram first counts pairs per distinct value (a partial aggregation, so a
+task shuffles one row per value it saw).  The bounds are two scalar subqueries
+(``min``/``max``) over those counts, and bins are assigned with the exact edge
+formula; both read the same shuffle, so the input is evaluated once.
 """
 
 from __future__ import annotations
@@ -29,9 +30,12 @@ def histogram(values: DataFrame, value: Column, weight: Column, bins: int) -> Da
     rows; empty bins count 0.
     """
     vals = values.select(value.cast("double").alias("v"), weight.cast("bigint").alias("n")).where(
-        F.col("v").isNotNull()
+        X.present(F.col("v"), float("-inf"))
     )
-    stats = vals.agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
+    # Counts per distinct value feed both the bounds and the bins, so the
+    # input (a pair join) is evaluated once and its shuffle is reused.
+    by_value = vals.groupBy("v").agg(F.sum("n").alias("n"))
+    stats = by_value.agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
     stats = stats.select(
         F.when(F.col("lo").isNull(), F.lit(0.0))
         .when(F.col("lo") == F.col("hi"), F.col("lo") - 0.5)
@@ -51,7 +55,7 @@ def histogram(values: DataFrame, value: Column, weight: Column, bins: int) -> Da
         .when((guess < bins) & (v >= _edge(lo, hi, guess, bins)), guess + 1)
         .otherwise(guess)
     )
-    counts = vals.groupBy(exact.alias("bin")).agg(F.sum("n").alias("pair_count"))
+    counts = by_value.groupBy(exact.alias("bin")).agg(F.sum("n").alias("pair_count"))
     spark = values.sparkSession
     frame = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     frame = frame.select(
@@ -74,7 +78,7 @@ def early_days_histogram(
     wp: DataFrame, tenure: int = 30, low: float = -60, high: float = 0, bins: int = 30
 ) -> DataFrame:
     """Histogram of how early one product's early payments came, clipped to ``[low, high]``."""
-    df = wp.where((F.col("tenure") == tenure) & (F.col("days_to_due") < 0))
+    df = wp.where((F.col("tenure") == tenure) & X.holds(F.col("days_to_due") < 0))
     return histogram(df, X.clip(F.col("days_to_due"), low, high), F.col(A.W), bins)
 
 
@@ -93,7 +97,7 @@ def apr_histogram(wp: DataFrame, low: float = 0, high: float = 200, bins: int =
 def amount_timing_density(wp: DataFrame) -> DataFrame:
     """Pairs per principal, days relative to due and automatic flag (dated pairs only)."""
     return (
-        wp.where(F.col("days_to_due").isNotNull())
+        wp.where(X.present(F.col("days_to_due")))
         .groupBy(
             "loan_amount", "days_to_due",
             X.is_exactly(F.col("repayment_type"), "Automatic").alias("is_automatic"),
@@ -105,7 +109,7 @@ def amount_timing_density(wp: DataFrame) -> DataFrame:
 def early_amount_density(wp: DataFrame, tenure: int = 30) -> DataFrame:
     """For one product, early pairs per principal and days before due."""
     return (
-        wp.where((F.col("tenure") == tenure) & (F.col("days_to_due") < 0))
+        wp.where((F.col("tenure") == tenure) & X.holds(F.col("days_to_due") < 0))
         .groupBy("loan_amount", "days_to_due")
         .agg(A.wcount().alias("pair_count"))
     )
@@ -114,7 +118,7 @@ def early_amount_density(wp: DataFrame, tenure: int = 30) -> DataFrame:
 def timing_fee_density(wp: DataFrame) -> DataFrame:
     """Pairs per days relative to due and loan fee (dated pairs only)."""
     return (
-        wp.where(F.col("days_to_due").isNotNull())
+        wp.where(X.present(F.col("days_to_due")))
         .groupBy("days_to_due", "loan_fee")
         .agg(A.wcount().alias("pair_count"))
     )

@@ -44,7 +44,7 @@ def _fee():
 
 def _early():
     """Paid before the due date; NULL (no payment time) is not early."""
-    return F.col("days_to_due") < 0
+    return X.holds(F.col("days_to_due") < 0)
 
 
 def _auto():

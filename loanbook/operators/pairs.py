@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions import bands as B
+from loanbook.functions import expressions as X
 from loanbook.operators.cleaning import with_cleaned
 
 PAIR_COLUMNS = [
@@ -139,11 +140,11 @@ def pair_apr(loans: DataFrame, repayments: DataFrame) -> DataFrame:
 
 def pairs_in_day_range(pairs: DataFrame, low: int | None = None, high: int | None = None) -> DataFrame:
     """Pairs with a non-NULL ``days_to_due`` in the half-open range ``[low, high)``."""
-    cond = F.col("days_to_due").isNotNull()
+    cond = X.present(F.col("days_to_due"))
     if low is not None:
-        cond = cond & (F.col("days_to_due") >= F.lit(low))
+        cond = cond & X.holds(F.col("days_to_due") >= F.lit(low))
     if high is not None:
-        cond = cond & (F.col("days_to_due") < F.lit(high))
+        cond = cond & X.holds(F.col("days_to_due") < F.lit(high))
     return pairs.where(cond)
 
 
@@ -152,7 +153,7 @@ def manual_early_pairs(apr_pairs: DataFrame, kind: str = "Manual") -> DataFrame:
 
     ``apr_pairs`` as from :func:`pair_apr`.  The type is matched exactly.
     """
-    early = apr_pairs.where((F.col("repayment_type") == F.lit(kind)) & (F.col("days_to_due") < 0))
+    early = apr_pairs.where((F.col("repayment_type") == F.lit(kind)) & X.holds(F.col("days_to_due") < 0))
     return early.select(
         "customer_id", "disb_date", "tenure", "loan_amount", "loan_fee", "repayment_type",
         (-F.col("days_to_due")).alias("days_early"),
