@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.operators import balances as BAL
+from loanbook.operators import borrowers as BOR
 from loanbook.operators import cleaning as C
 from loanbook.operators import distributions as D
 from loanbook.operators import loans as L
@@ -250,6 +251,14 @@ def early_days_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return D.early_days_histogram(weighted(spark, folder))
 
 
+def repayment_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return D.repayment_lag_quantiles(weighted(spark, folder))
+
+
+def customer_repayment_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return BOR.customer_repayment_profile(loans(spark, folder), repayments(spark, folder))
+
+
 def apr_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return D.apr_histogram(weighted(spark, folder))
 

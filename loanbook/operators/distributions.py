@@ -8,7 +8,7 @@ formula; both read the same shuffle, so the input is evaluated once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions import aggregates as A
@@ -124,6 +124,54 @@ def timing_fee_density(wp: DataFrame) -> DataFrame:
     )
 
 
+# Quantiles of days to repayment: fraction (numerator, denominator) and output column.
+LAG_QUANTILES = [
+    ((1, 4), "q1_days_to_repay"),
+    ((1, 2), "median_days_to_repay"),
+    ((3, 4), "q3_days_to_repay"),
+    ((9, 10), "p90_days_to_repay"),
+]
+
+
+def repayment_lag_quantiles(wp: DataFrame) -> DataFrame:
+    """Per tenure, exact quantiles of days from disbursement to payment over all dated pairs.
+
+    A quantile p is the least value whose share of pairs at or below it is at
+    least p (``PERCENTILE_DISC``).  Pairs are first counted per (tenure, day
+    value) with a partial aggregation; the running counts then come from a
+    window per tenure.  A tenure's window holds one row per distinct day value,
+    which the calendar span of the data bounds, not the number of pairs, so no
+    task ever holds a tenure's pairs.  The comparison ``cum * den >= total *
+    num`` is exact integer arithmetic.
+    """
+    days = F.col("days_to_repay")
+    counts = (
+        wp.where(X.present(days))
+        .groupBy("tenure", days.alias("d"))
+        .agg(A.wcount().alias("n"))
+    )
+    by_tenure = Window.partitionBy("tenure")
+    running = by_tenure.orderBy("d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = counts.withColumns({
+        "cum": F.sum("n").over(running),
+        "total": F.sum("n").over(by_tenure),
+    })
+    quantiles = [
+        F.min(F.when(F.col("cum") * den >= F.col("total") * num, F.col("d"))).alias(name)
+        for (num, den), name in LAG_QUANTILES
+    ]
+    return (
+        counts.groupBy("tenure")
+        .agg(
+            F.sum("n").alias("dated_pairs"),
+            F.min("d").alias("min_days_to_repay"),
+            *quantiles,
+            F.max("d").alias("max_days_to_repay"),
+        )
+        .orderBy("tenure")
+    )
+
+
 # Reference SQL (DuckDB) for the tests: histograms by testing every value
 # against every bin's edges, over the plain pair table.
 def _histogram_sql(values: str, bins: int) -> str:
@@ -166,3 +214,15 @@ FROM pairs WHERE tenure = 30 AND days_to_due < 0 GROUP BY 1, 2""")
 
 TIMING_FEE_DENSITY_SQL = with_cleaned("""
 SELECT days_to_due, loan_fee, COUNT(*) AS pair_count FROM pairs WHERE days_to_due IS NOT NULL GROUP BY 1, 2""")
+
+REPAYMENT_LAG_QUANTILES_SQL = with_cleaned(""",
+c AS (SELECT tenure, days_to_repay AS d,
+             cume_dist() OVER (PARTITION BY tenure ORDER BY days_to_repay) AS share
+      FROM pairs WHERE days_to_repay IS NOT NULL)
+SELECT tenure, COUNT(*) AS dated_pairs, MIN(d) AS min_days_to_repay,
+       MIN(d) FILTER (WHERE share >= 0.25) AS q1_days_to_repay,
+       MIN(d) FILTER (WHERE share >= 0.5) AS median_days_to_repay,
+       MIN(d) FILTER (WHERE share >= 0.75) AS q3_days_to_repay,
+       MIN(d) FILTER (WHERE share >= 0.9) AS p90_days_to_repay,
+       MAX(d) AS max_days_to_repay
+FROM c GROUP BY tenure""")
