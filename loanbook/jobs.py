@@ -251,6 +251,10 @@ def early_days_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return D.early_days_histogram(weighted(spark, folder))
 
 
+def tenure_monthly_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    return L.tenure_monthly_exposure(loans(spark, folder))
+
+
 def repayment_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return D.repayment_lag_quantiles(weighted(spark, folder))
 

@@ -147,6 +147,33 @@ def credit_exposure(loans: DataFrame, as_of: str = AS_OF) -> DataFrame:
     )
 
 
+def tenure_monthly_exposure(loans: DataFrame) -> DataFrame:
+    """Per tenure and month-end, the loans running at that date: disbursed on or before it, due after it.
+
+    Each loan is expanded into the month-ends it spans (from the end of its
+    disbursement month to the last month-end before its due date) with a
+    ``sequence`` over month starts, then counted per (tenure, month-end) with a
+    partial aggregation.  The expansion per loan is bounded by its tenure in
+    months, so this is a range join without pairing loans with a calendar.
+    Only month-ends with at least one running loan appear.  Columns:
+    ``tenure``, ``month_end``, ``running_loans``, ``total_principal`` and
+    ``total_fees`` (sums skip NULLs; NULL when all are NULL).
+    """
+    first = F.trunc(F.col("disb_date"), "month")
+    last = F.add_months(F.trunc(F.col("due_date"), "month"), -1)
+    months = F.when(last >= first, F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
+    return (
+        loans.select("tenure", "loan_amount", "loan_fee", F.explode(months).alias("month_start"))
+        .groupBy("tenure", F.last_day("month_start").alias("month_end"))
+        .agg(
+            F.count(F.lit(1)).alias("running_loans"),
+            F.sum("loan_amount").alias("total_principal"),
+            F.sum("loan_fee").alias("total_fees"),
+        )
+        .orderBy("tenure", "month_end")
+    )
+
+
 def available_tenures(loans: DataFrame) -> DataFrame:
     """Distinct tenures, ascending, with their 1-based position."""
     return (
@@ -254,6 +281,15 @@ SELECT tenure, COUNT(loan_amount) AS loan_count, {_he('coalesce(SUM(loan_amount)
        {_he('coalesce(SUM(loan_fee), 0)')} AS total_fee
 FROM clean_loans WHERE due_date > DATE '2024-04-30' GROUP BY tenure""")
 
+TENURE_MONTHLY_EXPOSURE_SQL = _w(""",
+ends AS (SELECT last_day(CAST(m AS DATE)) AS month_end
+         FROM range((SELECT date_trunc('month', MIN(disb_date)) FROM clean_loans),
+                    (SELECT MAX(due_date) FROM clean_loans) + INTERVAL 1 DAY, INTERVAL 1 MONTH) t(m))
+SELECT l.tenure, e.month_end, COUNT(*) AS running_loans,
+       SUM(l.loan_amount) AS total_principal, SUM(l.loan_fee) AS total_fees
+FROM clean_loans l JOIN ends e ON l.disb_date <= e.month_end AND l.due_date > e.month_end
+GROUP BY l.tenure, e.month_end""")
+
 AVAILABLE_TENURES_SQL = _w("""
 SELECT tenure, CAST(row_number() OVER (ORDER BY tenure) AS INTEGER) AS position
 FROM (SELECT DISTINCT tenure FROM clean_loans)""")
