@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -33,29 +35,34 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, extra:
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the session names, if any."""
-    found = spark.sparkContext.getCheckpointDir()
-    if found:
-        return found
-    return spark.conf.get("spark.checkpoint.dir", None) or None
+def shared_folder(spark: SparkSession) -> str:
+    """The folder, shared by driver and executors, that the cluster names in ``spark.checkpoint.dir``.
+
+    A local session without one gets a temporary folder, since all its threads
+    see the same disk.  On a cluster that would lose data, so it is an error.
+    """
+    context = spark.sparkContext
+    found = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not found:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        found = tempfile.mkdtemp(prefix="loanbook-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(found)
+    return found
 
 
 def work_root(spark: SparkSession) -> str:
-    """Shared folder for tables written by jobs.
+    """Shared folder for tables written by jobs."""
+    return f"{shared_folder(spark).rstrip('/')}/loanbook"
 
-    ``spark.checkpoint.dir`` when set; otherwise the session's warehouse folder
-    (also shared storage on a cluster).
-    """
-    base = checkpoint_dir(spark)
-    if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir")
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, "loanbook")
+
+def _absolute(path: str) -> str:
+    """``path`` as it is if it names a store (``s3a://...``), else from the root of the disk."""
+    return path.rstrip("/") if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", path) else os.path.abspath(path)
 
 
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over given inputs, so reruns replace their own output."""
-    digest = hashlib.sha1("|".join(os.path.abspath(i) for i in inputs).encode()).hexdigest()[:12]
-    return os.path.join(work_root(spark), job, digest)
+    digest = hashlib.sha1("|".join(_absolute(i) for i in inputs).encode()).hexdigest()[:12]
+    return f"{work_root(spark)}/{job}/{digest}"
