@@ -13,6 +13,7 @@ import hashlib
 import os
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -66,3 +67,8 @@ def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over given inputs, so reruns replace their own output."""
     digest = hashlib.sha1("|".join(_absolute(i) for i in inputs).encode()).hexdigest()[:12]
     return f"{work_root(spark)}/{job}/{digest}"
+
+
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A new folder for the tables that one run of a job writes."""
+    return f"{work_root(spark)}/{job}/{uuid.uuid4().hex}"
