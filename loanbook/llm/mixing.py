@@ -153,7 +153,8 @@ def mixed_documents(docs: DataFrame, weights: tuple = WEIGHTS, most_epochs: int
         F.explode(F.concat(F.array_repeat("size", F.col("epochs").cast("int")), F.when(F.col("last") > 0, F.array("last")).otherwise(F.array().cast("array<bigint>")))),
     )
     shorter = F.col("words") < F.col("size")
-    start = F.concat(F.lit(r"^[\x20\x09-\x0D]*(?:[^\x20\x09-\x0D]+[\x20\x09-\x0D]+){"), F.col("words") - 1, F.lit(r"}[^\x20\x09-\x0D]+"))
+    # Possessive repetition: Java would else call itself for each word and run out of stack.
+    start = F.concat(F.lit(r"^[\x20\x09-\x0D]*+(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]++){"), F.col("words") - 1, F.lit(r"}+[^\x20\x09-\x0D]++"))
     cut = copies.withColumn("text", F.when(shorter, F.regexp_substr("text", start)).otherwise(F.col("text")))
     if "n_chars" in columns:
         cut = cut.withColumn("n_chars", F.when(shorter, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
