@@ -139,7 +139,7 @@ def matrix(column: pd.Series) -> np.ndarray:
 def grow_forest(vectors: DataFrame, rows: int, most: int) -> tuple[Forest, int]:
     """A forest for ``vectors``, and how many leaves a query must visit to find ``RECALL`` of its neighbours in the sample."""
     longest = vectors.agg(F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)))).first()[0]
-    drawn = F.pmod(F.xxhash64(F.lit(3), "vec_id"), F.lit(1 << 30)) < int(min(1.0, SAMPLE / rows) * (1 << 30))
+    drawn = F.pmod(F.xxhash64(F.lit(3), "vec_id"), F.lit(1 << 30)) < int(min(1.0, SAMPLE / max(1, rows)) * (1 << 30))
     sample = matrix(vectors.where(drawn).orderBy("vec_id").toPandas()["vector"]) if rows else np.zeros((0, 1))
     depth = max(0, int(np.log2(max(1, min(rows / LEAF_ROWS, len(sample) / LEAST_SAMPLED)))))
     forest = Forest(sample, longest or 0.0, depth)
