@@ -30,8 +30,8 @@ SITE_RULES = {
 }
 #: Hosts that are blocked where no site rule fits: advertising, gambling, adult and spam sites.
 UNWANTED_HOSTS = (
-    "*ads-*/**", "*adserv*/**", "*-track*/**", "*tracker*/**", "*casino*/**", "*poker*/**", "*-bets*/**", "*betting*/**",
-    "*-pills*/**", "*viagra*/**", "*adult-*/**", "*porn*/**", "*xxx*/**", "*spam*/**",
+    "*ads-*", "*adserv*", "*-track*", "*tracker*", "*casino*", "*poker*", "*-bets*", "*betting*",
+    "*-pills*", "*viagra*", "*adult-*", "*porn*", "*xxx*", "*spam*",
 )
 #: Bytes of padded addresses that are matched at once.
 BLOCK_BYTES = 1 << 22
@@ -121,7 +121,7 @@ def judged(pages: DataFrame, rules: dict[str, str] = SITE_RULES, unwanted: tuple
     Further columns are ignored; an empty table gives an empty result.
     """
     names = sorted(rules, key=lambda rule: (-len(rule), rule))
-    globs = [glob for rule in names for glob in site_globs(rule)] + list(unwanted)
+    globs = [glob for rule in names for glob in site_globs(rule)] + [glob for host in unwanted for glob in (host, f"{host}/**")]
     automaton = GlobSet(globs)
 
     @F.pandas_udf("rule string, verdict string")
