@@ -1,16 +1,20 @@
 """Licence texts in documents, found by the digest of their canonical form.
 
-Canonical texts are lower case, without punctuation, copyright lines and line
-breaks, and spell interchangeable words one way.  The digests of whole documents, and
-of single lines for notices, are joined with those of known licences.
+Canonical texts are lower case, without punctuation, white space and copyright lines,
+and spell interchangeable words one way.  The digests of whole documents, and of
+single lines for notices, are joined with those of known licences.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import hashlib
+import re
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.llm.common import read_table, text_or_empty
+from loanbook.llm.common import read_table
 
 #: Words that licences use alike, and the spelling taken for each.
 EQUIVALENT = {
@@ -18,18 +22,17 @@ EQUIVALENT = {
     "licences": "licenses",
     "licenced": "licensed",
     "sublicence": "sublicense",
-    "sub license": "sublicense",
     "organisation": "organization",
     "authorised": "authorized",
     "favour": "favor",
     "fulfil": "fulfill",
-    "non commercial": "noncommercial",
-    "non infringement": "noninfringement",
-    "per cent": "percent",
-    "copyright owner": "copyright holder",
+    "owner": "holder",
+    "owners": "holders",
     "https": "http",
     "whilst": "while",
 }
+WORDS = re.compile(r"[^\W_]+")
+COPYRIGHT_LINE = re.compile(r"[^\w©(]*(?:copyright\b|©|\(c\)|all rights reserved)")
 
 #: Known texts by SPDX identifier: usual notices, and whole short licences.
 NOTICES = {
@@ -66,22 +69,14 @@ THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH RE
 MOST_KNOWN_CHARS = 50_000_000
 
 
-def canonical_lines(text: Column) -> Column:
-    """The lines of a text in canonical form; copyright lines and those without words are empty."""
-    lower = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n©]*(?:copyright\b|©|c\)|all rights reserved).*$", "")
-    # Line breaks stay, with a blank on each side, so that words at either end of a line are whole words too.
-    words = F.concat(F.lit(" "), F.regexp_replace(F.regexp_replace(lower, r"[^\p{L}\p{N}\n]+", " "), " ?\n ?", " \n "), F.lit(" "))
-    for spelling, taken in EQUIVALENT.items():
-        words = F.replace(words, F.lit(f" {spelling} "), F.lit(f" {taken} "))
-    return F.transform(F.split(words, "\n"), lambda line: F.trim(line))
-
-
-def digests(lines: Column) -> Column:
-    """Digests of the whole text (number 0) and of each of its lines (from 1); texts without words have none."""
-    whole = F.array_join(F.filter(lines, lambda line: line != ""), " ")
-    each = F.transform(F.concat(F.array(whole), lines), lambda line, i: F.struct(i.alias("line"), line.alias("words")))
-    filled = F.filter(each, lambda part: part["words"] != "")
-    return F.transform(filled, lambda part: F.struct(part["line"].alias("line"), F.sha2(part["words"], 256).alias("digest")))
+def digests(text: str | None) -> list[tuple[int, bytes]]:
+    """Digests of the canonical whole text (number 0) and of each of its lines (from 1); those without words have none."""
+    lines = []
+    for line in (text or "").lower().split("\n"):
+        words = [] if COPYRIGHT_LINE.match(line) else WORDS.findall(line)
+        lines.append("".join([EQUIVALENT.get(w, w) for w in words]).encode("utf-8", "surrogatepass"))
+    parts = enumerate([b"".join(lines), *lines])
+    return [(i, hashlib.blake2b(part, digest_size=16).digest()) for i, part in parts if part]
 
 
 def known_texts(spark: SparkSession) -> DataFrame:
@@ -102,13 +97,14 @@ def license_matches(docs: DataFrame, known: DataFrame) -> DataFrame:
     chars = known.agg(F.sum(F.length("text"))).first()[0] or 0
     if chars > MOST_KNOWN_CHARS:
         raise ValueError(f"known licences have {chars} characters; at most {MOST_KNOWN_CHARS} can be sent to every executor")
-    whole = known.select("license", F.filter(digests(canonical_lines(text_or_empty())), lambda part: part["line"] == 0)[0]["digest"].alias("digest"))
-    found = docs.select("doc_id", F.explode(digests(canonical_lines(text_or_empty()))).alias("part"))
-    return (
-        found.select("doc_id", "part.line", "part.digest")
-        .join(F.broadcast(whole.where("digest IS NOT NULL").distinct()), "digest")
-        .select("doc_id", "line", "license", "digest")
-    )
+
+    @F.pandas_udf("array<struct<line: int, digest: binary>>")
+    def all_digests(texts: pd.Series) -> pd.Series:
+        return pd.Series([[{"line": i, "digest": d} for i, d in digests(t)] for t in texts], dtype=object)
+
+    found = docs.select("doc_id", F.explode(all_digests("text")).alias("part")).select("doc_id", "part.line", "part.digest")
+    whole = known.select("license", F.explode(all_digests("text")).alias("part")).where("part.line = 0").select("license", "part.digest").distinct()
+    return found.join(F.broadcast(whole), "digest").select("doc_id", "line", "license", F.lower(F.hex("digest")).alias("digest"))
 
 
 def license_findings(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,7 +68,7 @@ def test_licences(spark):
     whole = licenses.WHOLE_LICENSES["MIT"].replace("license", "LICENCE").replace("\n", "\n\n  ").replace("year holder", "1999 Jo Doe")
     docs = [(1, whole), (2, "Text.\nReleased  under the M.I.T. license"), (3, "First\n\n* LICENSED under CC BY-NC 4.0 *\nlast"), (4, "under the MIT License"), (5, None)]
     found = licenses.license_matches(spark.createDataFrame(docs, "doc_id bigint, text string"), licenses.known_texts(spark))
-    assert {(r.doc_id, r.line, r.license) for r in found.collect()} == {(1, 0, "MIT"), (3, 3, "CC-BY-NC-4.0")}
+    assert {(r.doc_id, r.line, r.license) for r in found.collect()} == {(1, 0, "MIT"), (2, 2, "MIT"), (3, 3, "CC-BY-NC-4.0")}
 
 
 def test_toxicity_on_held_out_rows(spark):
