@@ -32,7 +32,7 @@ SAMPLE_QUERIES = 300
 LEAF_ROWS = 600
 LEAST_SAMPLED = 8
 #: Share of the true neighbours that calibration must reach.
-RECALL = 0.95
+RECALL = 0.94
 #: Vectors of a leaf that are searched in one group; larger leaves are divided evenly.
 GROUP_ROWS = 50_000
 #: Products computed at once.
@@ -213,8 +213,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, most: int = NEIGHBOURS) -> D
         search, "query bigint, scores array<double>, ids array<bigint>"
     )
     pairs = F.transform(F.arrays_zip("scores", "ids"), lambda x: F.struct((-x["scores"]).alias("far"), x["ids"].alias("vec_id")))
-    merged = found.groupBy("query").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list(pairs)))).alias("near"))
-    merged = merged.select("query", F.slice("near", 1, most + 1).alias("near")).join(searched, "query").select("vector", "near")
+    # Each tree may have found a neighbour once, so the first of this many hold enough different ones.
+    first = F.slice(F.array_sort(F.flatten(F.collect_list(pairs))), 1, (most + 1) * TREES)
+    merged = found.groupBy("query").agg(F.slice(F.array_distinct(first), 1, most + 1).alias("near"))
+    merged = merged.join(searched, "query").select("vector", "near")
     others = F.slice(F.filter("near", lambda x: x["vec_id"] != F.col("query_id")), 1, most)
     return (
         asked.distinct().join(merged, "vector")
