@@ -33,8 +33,8 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a committed table is stored at ``path``."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    """True when a table is stored at ``path`` whose first write was completed."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     return bool(fs.exists(jvm_path))
 

@@ -64,32 +64,6 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     return bind_columns(df, schema, name)
 
 
-def read_loans(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return read_table(spark, path, "loans", fmt)
-
-
-def read_repayments(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return read_table(spark, path, "repayments", fmt)
-
-
-def read_batches(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return read_table(spark, path, "repayment_batches", fmt)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer splits than the session has task slots.
-
-    A small table written as one Parquet row group is one split, so every
-    per-row step after the scan (time parsing, the probe side of a broadcast
-    join and its fan-out) would run as one task.  Large inputs already yield
-    many splits and pass through unchanged, so this adds no shuffle at scale.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)
-
-
-def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read raw table ``name`` stored as ``<folder>/<name>.parquet``, spread over the task slots."""
-    return spread(read_table(spark, table_path(folder, name), name))
+def read_raw(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read raw table ``name`` stored as ``<folder>/<name>.<fmt>`` (``parquet`` or ``csv``)."""
+    return read_table(spark, table_path(folder, name, fmt), name, fmt)
