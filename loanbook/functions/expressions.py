@@ -145,10 +145,6 @@ def clip(col: Column, low: float | None, high: float | None) -> Column:
     return out
 
 
-def zero_if_null(col: Column) -> Column:
-    return F.coalesce(col, F.lit(0))
-
-
 def ratio(num: Column, den: Column) -> Column:
     """``num / den`` as a double; NULL when ``den`` is 0 or either side is NULL."""
     return F.try_divide(num.cast("double"), den.cast("double"))

@@ -20,6 +20,8 @@ from loanbook.operators import pair_analyses as PA
 from loanbook.operators import pairs as P
 from loanbook.operators import performance as PERF
 from loanbook.operators import repayments as RP
+from loanbook.session import run_folder
+from loanbook.sources import store
 from loanbook.sources.tables import read_raw
 
 
@@ -57,7 +59,10 @@ def clean_repayments_loader(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unparsed_repayment_times(spark: SparkSession, folder: str) -> DataFrame:
-    return C.unparsed_repayment_times(raw_repayments(spark, folder))
+    """Writes the rows with unreadable payment times to a quarantine table of their own and returns it."""
+    path = f"{run_folder(spark, 'unparsed_repayment_times')}/quarantine"
+    store.write_table(C.unparsed_repayment_times(raw_repayments(spark, folder)), path)
+    return store.read_table(spark, path)
 
 
 # Pairs
@@ -116,7 +121,7 @@ def outstanding_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def loan_performance(spark: SparkSession, folder: str) -> DataFrame:
     perf = PERF.loan_performance(loans(spark, folder), clean_repayments_loader(spark, folder))
-    PERF.register_performance_view(spark, perf)
+    PERF.register_performance_view(perf)
     return perf
 
 
@@ -243,12 +248,14 @@ def expected_vs_actual_days(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Distribution tables
-def days_to_repay_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return D.days_to_repay_histogram(weighted(spark, folder))
+def days_to_repay_histogram(spark: SparkSession, folder: str, bins: int = 30) -> DataFrame:
+    return D.days_to_repay_histogram(weighted(spark, folder), bins)
 
 
-def early_days_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return D.early_days_histogram(weighted(spark, folder))
+def early_days_histogram(
+    spark: SparkSession, folder: str, tenure: int = 30, low: float = -60, high: float = 0, bins: int = 30
+) -> DataFrame:
+    return D.early_days_histogram(weighted(spark, folder), tenure, low, high, bins)
 
 
 def tenure_monthly_exposure(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,16 +270,16 @@ def customer_repayment_profile(spark: SparkSession, folder: str) -> DataFrame:
     return BOR.customer_repayment_profile(loans(spark, folder), repayments(spark, folder))
 
 
-def apr_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return D.apr_histogram(weighted(spark, folder))
+def apr_histogram(spark: SparkSession, folder: str, low: float = 0, high: float = 200, bins: int = 50) -> DataFrame:
+    return D.apr_histogram(weighted(spark, folder), low, high, bins)
 
 
 def amount_timing_density(spark: SparkSession, folder: str) -> DataFrame:
     return D.amount_timing_density(weighted(spark, folder))
 
 
-def early_amount_density(spark: SparkSession, folder: str) -> DataFrame:
-    return D.early_amount_density(weighted(spark, folder))
+def early_amount_density(spark: SparkSession, folder: str, tenure: int = 30) -> DataFrame:
+    return D.early_amount_density(weighted(spark, folder), tenure)
 
 
 def timing_fee_density(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,7 +34,8 @@ def histogram(values: DataFrame, value: Column, weight: Column, bins: int) -> Da
     )
     # Counts per distinct value feed both the bounds and the bins, so the
     # input (a pair join) is evaluated once and its shuffle is reused.
-    by_value = vals.groupBy("v").agg(F.sum("n").alias("n"))
+    # The test on the counts makes both need the same columns; without it they would not share one shuffle.
+    by_value = vals.groupBy("v").agg(F.sum("n").alias("n")).where(F.col("n") > 0)
     stats = by_value.agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
     stats = stats.select(
         F.when(F.col("lo").isNull(), F.lit(0.0))

@@ -19,23 +19,17 @@ def complete_bands(
 ) -> DataFrame:
     """Add a row for every band missing from an aggregate.
 
-    With ``keys``, every key combination present in ``agg`` is crossed with all
-    bands of ``scheme`` (an ``explode`` of the band list, no join of the data
-    with itself); without, the result has exactly one row per band.  Columns in
-    ``zero_cols`` are 0 in added rows, the others NULL.  The grid is at most
-    (observed key combinations x bands) rows, so it is an aggregate-sized table.
+    With ``keys``, every key combination present in ``agg`` gets all bands of
+    ``scheme``; without, the result has exactly one row per band.  Columns in
+    ``zero_cols`` are 0 in added rows, the others NULL.  Each combination gathers
+    its bands, at most as many as the scheme has, so ``agg`` is evaluated once.
     """
-    spark = agg.sparkSession
-    grid = agg.select(*keys).distinct() if keys else spark.range(1)
-    grid = grid.select(*keys, F.explode(B.band_labels(scheme)).alias(band_col))
-    out = grid.join(agg, [*keys, band_col], "left")
-    if zero_cols:
-        out = out.fillna(0, subset=list(zero_cols))
-    return out.select(*keys, band_col, *[c for c in agg.columns if c not in (*keys, band_col)])
-
-
-def band_sorted(df: DataFrame, band_col: str, scheme: B.Scheme, keys: Sequence[str] = ()) -> DataFrame:
-    return df.orderBy(*keys, B.band_order(F.col(band_col), scheme))
+    values = [c for c in agg.columns if c not in (*keys, band_col)]
+    rows = F.collect_list(F.struct(F.col(band_col).alias("band"), F.struct(*values).alias("row")))
+    found = agg.groupBy(*keys).agg(F.map_from_entries(F.filter(rows, lambda r: r["band"].isNotNull())).alias("_found"))
+    grid = found.select(*keys, F.explode(B.band_labels(scheme)).alias(band_col), "_found")
+    out = grid.select(*keys, band_col, *[F.col("_found")[F.col(band_col)][c].alias(c) for c in values])
+    return out.fillna(0, subset=list(zero_cols)) if zero_cols else out
 
 
 def position(order_cols: Sequence, zero_based: bool = False):

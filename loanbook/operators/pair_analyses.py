@@ -106,18 +106,17 @@ def early_by_tenure(wp: DataFrame) -> DataFrame:
 
 def timing_distribution(wp: DataFrame) -> DataFrame:
     """Pairs per timing band (all six, in band order) and their share of *all* pairs."""
-    counts = wp.groupBy("payment_category").agg(A.wcount().alias("pair_count"))
-    everything = Window.partitionBy()
-    counts = counts.withColumn("total", F.sum("pair_count").over(everything)).where(
-        F.col("payment_category").isNotNull()
+    labels = B.TIMING.labels
+    counts = wp.agg(
+        A.wcount().alias("total"),
+        F.array(*[A.wcount(X.is_exactly(F.col("payment_category"), label)) for label in labels]).alias("counts"),
     )
-    out = complete_bands(counts, "payment_category", B.TIMING, zero_cols=["pair_count"])
-    total = F.max("total").over(everything)
-    return out.select(
-        "payment_category",
-        B.band_order(F.col("payment_category"), B.TIMING).alias("band_order"),
+    rows = counts.select("total", F.posexplode("counts").alias("place", "pair_count"))
+    return rows.select(
+        B.band_labels(B.TIMING)[F.col("place")].alias("payment_category"),
+        (F.col("place") + 1).alias("band_order"),
         "pair_count",
-        R(X.percent(F.col("pair_count"), total)).alias("pct_of_all_pairs"),
+        R(X.percent(F.col("pair_count"), F.col("total"))).alias("pct_of_all_pairs"),
     ).orderBy("band_order")
 
 

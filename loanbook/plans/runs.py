@@ -23,7 +23,7 @@ from loanbook.operators import pairs as P
 from loanbook.operators import performance as PERF
 from loanbook.operators import repayments as RP
 from loanbook.plans import reports as REP
-from loanbook.session import job_folder
+from loanbook.session import job_folder, run_folder
 from loanbook.sources import store
 
 SQL_FILE = os.path.join(os.path.dirname(__file__), "sql_run.sql")
@@ -54,7 +54,8 @@ def store_tables(spark: SparkSession, raw_loans: DataFrame, raw_repayments: Data
             F.count_if(F.col("date_time").isNull()).alias("null_time_count"),
         )
     )
-    return summary
+    # Two rows; made a table of their own, so a later run may replace the stored ones.
+    return spark.createDataFrame(summary.collect(), summary.schema)
 
 
 def load_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,11 +86,12 @@ def sql_analysis(spark: SparkSession, folder: str) -> DataFrame:
     (the group key as text, NULL for one-row queries), ``metric``, ``value``,
     plus the performance view's pair count and pairs per status.
     """
-    target = job_folder(spark, "stored_tables", folder)
-    store_tables(spark, jobs.raw_loans(spark, folder), jobs.raw_repayments(spark, folder), target).collect()
+    target = run_folder(spark, "sql_analysis")
+    store_tables(spark, jobs.raw_loans(spark, folder), jobs.raw_repayments(spark, folder), target)
     loans = store.scan_table(spark, target, "loans")
     reps = store.scan_table(spark, target, "repayments")
     store.register_views(spark, {"loans": loans, "repayments": reps})
+    PERF.register_performance_view(PERF.loan_performance(loans, reps))
     keys = {
         "fee_structure": ["tenure"],
         "daily_volume": ["disbursement_date"],
@@ -105,11 +107,7 @@ def sql_analysis(spark: SparkSession, folder: str) -> DataFrame:
         segment = F.concat_ws("-", *[F.col(k).cast("string") for k in key_cols]) if key_cols else None
         values = [c for c in df.columns if c not in key_cols]
         parts.append(REP.metrics(df, name, values, segment).withColumnRenamed("section", "query"))
-    loans_full = C.clean_loans(jobs.raw_loans(spark, folder))
-    perf = PERF.loan_performance(loans_full, reps)
-    PERF.register_performance_view(spark, perf)
-    view = spark.table(PERF.VIEW_NAME)
-    status = view.groupBy("payment_status").agg(F.count(F.lit(1)).alias("pairs"))
+    status = PERF.status_counts(loans, reps)
     parts.append(REP.metrics(status, "loan_performance", ["pairs"], F.col("payment_status")).withColumnRenamed("section", "query"))
     return REP.union_all(parts)
 
@@ -204,19 +202,21 @@ def portfolio_analysis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- report jobs
+def _report_path(spark: SparkSession, folder: str) -> str:
+    """The report on ``folder``, which all report jobs write to."""
+    return os.path.join(job_folder(spark, "report", folder), "report")
+
+
 def _section_job(spark: SparkSession, folder: str, report: str, metrics: DataFrame) -> DataFrame:
-    path = os.path.join(job_folder(spark, "report", folder), "report")
-    store.write_report(metrics, path, report, mode="append")
-    return store.read_report(spark, path, report)
+    store.write_report(metrics, _report_path(spark, folder), report, mode="append")
+    return store.read_report(spark, _report_path(spark, folder), report)
 
 
-def portfolio_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Portfolio report over ``folder``, written as the report (replacing it)."""
-    loans = jobs.loans(spark, folder)
-    metrics = REP.portfolio_report(loans, jobs.raw_repayments(spark, folder), jobs.weighted(spark, folder))
-    path = os.path.join(job_folder(spark, "portfolio_report", folder), "report")
-    store.write_report(metrics, path, "portfolio", mode="replace")
-    return store.read_report(spark, path)
+def portfolio_report_job(spark: SparkSession, folder: str, as_of: str = L.AS_OF) -> DataFrame:
+    """Portfolio report over ``folder``, which replaces the report with all its sections."""
+    metrics = REP.portfolio_report(jobs.loans(spark, folder), jobs.raw_repayments(spark, folder), jobs.weighted(spark, folder), as_of)
+    store.write_report(metrics, _report_path(spark, folder), "portfolio", mode="replace")
+    return store.read_report(spark, _report_path(spark, folder))
 
 
 def early_payment_report_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -227,9 +227,9 @@ def size_pattern_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return _section_job(spark, folder, "size_pattern", REP.size_pattern_report(jobs.weighted(spark, folder)))
 
 
-def product_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _section_job(spark, folder, "product", REP.product_report(jobs.weighted(spark, folder)))
+def product_report_job(spark: SparkSession, folder: str, tenure: int = 30) -> DataFrame:
+    return _section_job(spark, folder, "product", REP.product_report(jobs.weighted(spark, folder), tenure))
 
 
-def revenue_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _section_job(spark, folder, "revenue", REP.revenue_report(jobs.weighted(spark, folder)))
+def revenue_report_job(spark: SparkSession, folder: str, kind: str = "Manual") -> DataFrame:
+    return _section_job(spark, folder, "revenue", REP.revenue_report(jobs.weighted(spark, folder), kind))

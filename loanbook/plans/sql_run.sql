@@ -24,10 +24,8 @@ GROUP BY disb_date
 ORDER BY disbursement_date
 -- next
 -- borrowing_frequency
-SELECT loans_per_customer, COUNT(*) AS customer_count
-FROM (SELECT customer_id, COUNT(*) AS loans_per_customer FROM loans GROUP BY customer_id) customer_loans
-GROUP BY loans_per_customer
-ORDER BY loans_per_customer
+WITH borrowers AS (SELECT count(*) AS loans_per_customer FROM loans GROUP BY customer_id)
+SELECT loans_per_customer, count(*) AS customer_count FROM borrowers GROUP BY ALL ORDER BY loans_per_customer
 -- next
 -- repayments_by_type
 SELECT repayment_type,
@@ -48,19 +46,14 @@ GROUP BY 1, 2
 ORDER BY year, month
 -- next
 -- outstanding_summary
-WITH loan_keys AS (
-  SELECT customer_id, loan_amount, loan_fee, disb_date, COUNT(*) AS k
-  FROM loans GROUP BY customer_id, loan_amount, loan_fee, disb_date
-), paid AS (
-  SELECT customer_id, SUM(amount) AS paid FROM repayments WHERE customer_id IS NOT NULL GROUP BY customer_id
-), loan_status AS (
-  SELECT l.customer_id, l.loan_amount, l.loan_fee, l.disb_date, l.k * COALESCE(p.paid, 0) AS total_repaid
-  FROM loan_keys l LEFT JOIN paid p ON l.customer_id = p.customer_id
+-- Every copy of a loan is set against all that its customer has paid.
+WITH received AS (SELECT customer_id, sum(amount) AS total FROM repayments GROUP BY customer_id),
+copies AS (SELECT customer_id, loan_amount AS principal, loan_fee AS fee, disb_date, count(*) AS n FROM loans GROUP BY ALL),
+open AS (
+  SELECT principal - n * coalesce(total, 0) AS gap FROM copies LEFT JOIN received USING (customer_id)
+  WHERE n * coalesce(total, 0) < principal + fee
 )
-SELECT COUNT(*) AS outstanding_loans,
-       signum(SUM(loan_amount - total_repaid)) * floor(abs(SUM(loan_amount - total_repaid)) * 100 + 0.5) / 100
-         AS total_outstanding_amount,
-       signum(AVG(loan_amount - total_repaid)) * floor(abs(AVG(loan_amount - total_repaid)) * 100 + 0.5) / 100
-         AS avg_outstanding_per_loan
-FROM loan_status
-WHERE total_repaid < loan_amount + loan_fee
+SELECT count(*) AS outstanding_loans,
+       signum(sum(gap)) * floor(abs(sum(gap)) * 100 + 0.5) / 100 AS total_outstanding_amount,
+       signum(avg(gap)) * floor(abs(avg(gap)) * 100 + 0.5) / 100 AS avg_outstanding_per_loan
+FROM open
