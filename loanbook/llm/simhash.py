@@ -28,7 +28,7 @@ SEED = 42
 #: Fingerprints that the shared tree is grown on, at most about; documented bound of what the driver holds.
 TREE_SAMPLE = 50_000
 #: Aimed-at fingerprints per shard, and most shards.
-SHARD_ROWS = 20_000
+SHARD_ROWS = 5_000
 MOST_SHARDS = 2_048
 #: Pairs compared at once, and the size below which splitting further doesn't pay.
 BLOCK_PAIRS = 1 << 20
