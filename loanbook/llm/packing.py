@@ -11,6 +11,7 @@ remaining gaps.  Spark numbers the pieces of each length and looks up their plac
 from __future__ import annotations
 
 import os
+import re
 from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator
@@ -28,7 +29,7 @@ SEQUENCE_TOKENS = 2048
 END_ID = 0
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Words whose ids a task remembers at most, before it begins anew, and characters encoded at once.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 800_000
 BLOCK_CHARS = 1 << 20
 #: Ranges that the pieces of one length are numbered in.
 RANGES = 1024
@@ -46,6 +47,7 @@ class WordTokenizer:
     """
 
     PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+    STOP = re.compile(rb"[.,](?<=[a-z][.,])(?!\S)")
     PLAIN = regex.compile(r"(?!.*<\|)[!-~\xA1-\u012F\u0131-\u017E\u2010-\u2027\u20AC]*+")
 
     def __init__(self, path: str):
@@ -56,9 +58,16 @@ class WordTokenizer:
         self.words: dict[bytes, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
+    @classmethod
+    def _words(cls, text: bytes) -> list[bytes]:
+        """Parts between ASCII white space; plain words don't differ by case or by a full stop or comma behind them."""
+        if b"<|" not in text:  # else it may name special tokens, which only count as written
+            text = cls.STOP.sub(rb" \g<0>", text.lower())
+        return text.split()
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers."""
-        split = [t.encode("utf-8", "replace").split() for t in texts]  # of bytes: at ASCII white space only
+        split = [self._words(t.encode("utf-8", "replace")) for t in texts]
         if len(self.words) > KNOWN_WORDS:
             self.words, self.parts = {}, {}
         self._learn(set().union(*split) - self.words.keys())
@@ -67,16 +76,21 @@ class WordTokenizer:
     def _learn(self, words: set[bytes]) -> None:
         parts = {}
         for raw in words:
+            if raw.isalpha() and raw.islower():  # of bytes: ASCII letters only, so it is one part
+                parts[raw] = [raw.decode()]
+                continue
             word = raw.decode()
             if self.PLAIN.fullmatch(word):
                 parts[raw] = self.PARTS.findall(word.lower())
             else:
                 self.words[raw] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        new = list(set().union(*parts.values()) - self.parts.keys())
+        new = list({part for found in parts.values() for part in found} - self.parts.keys())
         ids = np.array(self.tokenizer.encode(" ".join(new), add_special_tokens=False).ids, "<u4")
         joined, stops = ids.tobytes(), (4 * (np.flatnonzero(self.ends[ids.astype(int)]) + 1)).tolist()
-        self.parts.update(zip(new, (joined[a:b] for a, b in zip([0, *stops], stops)), strict=True))
-        self.words.update((raw, b"".join(map(self.parts.__getitem__, found))) for raw, found in parts.items())
+        known = self.parts
+        known.update(zip(new, (joined[a:b] for a, b in zip([0, *stops], stops)), strict=True))
+        for raw, found in parts.items():
+            self.words[raw] = known[found[0]] if len(found) == 1 else b"".join([known[part] for part in found])
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
