@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from loanbook.operators import balances as BAL
 from loanbook.operators import borrowers as BOR
 from loanbook.operators import cleaning as C
+from loanbook.operators import deliveries as DEL
 from loanbook.operators import distributions as D
+from loanbook.operators import ledger as LED
 from loanbook.operators import loans as L
 from loanbook.operators import pair_analyses as PA
 from loanbook.operators import pairs as P
 from loanbook.operators import performance as PERF
 from loanbook.operators import repayments as RP
-from loanbook.session import run_folder
+from loanbook.session import job_folder, run_folder
 from loanbook.sources import store
 from loanbook.sources.tables import read_raw
 
@@ -284,3 +286,23 @@ def early_amount_density(spark: SparkSession, folder: str, tenure: int = 30) ->
 
 def timing_fee_density(spark: SparkSession, folder: str) -> DataFrame:
     return D.timing_fee_density(weighted(spark, folder))
+
+
+# The ledger, and delivery files
+def loan_set_off(spark: SparkSession, folder: str) -> DataFrame:
+    return LED.loan_set_off(read_raw(spark, folder, "loan_accounts"), read_raw(spark, folder, "loan_payments"))
+
+
+def collection_curves(spark: SparkSession, folder: str) -> DataFrame:
+    return LED.collection_curves(read_raw(spark, folder, "loan_accounts"), read_raw(spark, folder, "loan_payments"))
+
+
+def delivery_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return DEL.delivery_reconciliation(raw_repayments(spark, folder), read_raw(spark, folder, "repayment_batches"))
+
+
+def consolidated_repayments(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the whole repayment history, each payment once, replacing an earlier one, and returns it."""
+    path = f"{job_folder(spark, 'consolidated_repayments', folder)}/history"
+    store.write_table(DEL.consolidated_repayments(raw_repayments(spark, folder), read_raw(spark, folder, "repayment_batches")), path)
+    return store.read_table(spark, path)

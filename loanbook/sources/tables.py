@@ -34,7 +34,25 @@ RAW_BATCHES = T.StructType(
     + list(RAW_REPAYMENTS.fields)
 )
 
-TABLE_SCHEMAS = {"loans": RAW_LOANS, "repayments": RAW_REPAYMENTS, "repayment_batches": RAW_BATCHES}
+LOAN_ACCOUNTS = T.StructType([
+    T.StructField("loan_id", T.LongType()),
+    T.StructField("customer_id", T.LongType()),
+    T.StructField("disbursed_on", T.DateType()),
+    T.StructField("due_on", T.DateType()),
+    T.StructField("principal_cents", T.LongType()),
+    T.StructField("fee_cents", T.LongType()),
+])
+
+LOAN_PAYMENTS = T.StructType([
+    T.StructField("loan_id", T.LongType()),
+    T.StructField("paid_on", T.DateType()),
+    T.StructField("amount_cents", T.LongType()),
+])
+
+TABLE_SCHEMAS = {
+    "loans": RAW_LOANS, "repayments": RAW_REPAYMENTS, "repayment_batches": RAW_BATCHES,
+    "loan_accounts": LOAN_ACCOUNTS, "loan_payments": LOAN_PAYMENTS,
+}
 
 
 class MissingColumnsError(ValueError):

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("loans", "repayments", "repayment_batches")
+TABLES = ("loans", "repayments", "repayment_batches", "loan_accounts", "loan_payments")
 
 
 def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
