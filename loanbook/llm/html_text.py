@@ -10,7 +10,9 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -23,60 +25,161 @@ from loanbook.llm.common import read_table, strings
 TRAINING_PAGES = 1_000
 #: Elements whose content is never text of the page.
 UNSEEN = {"script", "style", "template", "noscript", "title", "textarea", "svg", "iframe", "select", "button", "head"}
-#: Elements, and words in class or id, that hold what is not the article even when inside of it.
+#: Elements, and whole names in class, id or role, that hold what is not the article even when inside of it.
 ASIDES = {"nav", "footer", "aside", "form", "dialog", "menu"}
 ASIDE_NAMES = {
-    "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "cookie",
-    "cookies", "disqus", "menu", "nav", "navigation", "newsletter", "notice", "promo", "related", "share", "sharing", "sidebar", "social",
-    "sponsor", "sponsored", "subscribe", "widget",
+    "ad", "ad-banner", "ad-container", "ad-slot", "ad-unit", "ad-wrapper", "ads", "adsbygoogle", "advert", "advertisement", "adverts",
+    "banner", "breadcrumb", "breadcrumbs", "comment", "comment-list", "comments", "comments-area", "cookie", "cookie-banner",
+    "cookie-consent", "cookie-notice", "cookies", "disqus", "disqus_thread", "main-menu", "main-nav", "menu", "nav", "navbar", "navigation",
+    "newsletter", "newsletter-signup", "notice", "promo", "related", "related-articles", "related-posts", "share", "share-buttons", "sharing",
+    "sidebar", "site-nav", "social", "social-links", "social-share", "sponsor", "sponsored", "subscribe", "widget",
 }
+#: An element with at least this share of the article's words holds the article and is not set aside.
+HOLDS_ARTICLE = 0.8
 #: Elements that begin and end a block of text.
 BLOCKS = {
     "address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "div", "dl", "dt", "fieldset",
     "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "li", "main", "menu", "nav",
     "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
 }
+#: Elements whose end tag may be left out: what begins now ends those of the first set, but none outside of the second.
+_LISTED = BLOCKS - {"address", "div", "p"}
+_CELLS, _ROWS = {"td", "th", "caption", "colgroup"}, {"tbody", "thead", "tfoot"}
+IMPLIED_ENDS = {
+    "li": ({"li"}, _LISTED - {"li"}),
+    **dict.fromkeys(("dd", "dt"), ({"dd", "dt"}, _LISTED - {"dd", "dt"})),
+    **dict.fromkeys(("td", "th"), (_CELLS, {"table"})),
+    "tr": (_CELLS | {"tr"}, {"table"}),
+    **dict.fromkeys(_ROWS, (_CELLS | _ROWS | {"tr"}, {"table"})),
+}
+ENDS_PARAGRAPH = BLOCKS - {"html", "body", "caption", "td", "th", "tr"} - _ROWS
+KEEPS_PARAGRAPH = {"table", "td", "th", "caption", "button", "object"}
+#: What can stand in a head; anything else ends it.
+IN_HEAD = {"base", "link", "meta", "noframes"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|title|textarea|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>|<(script|style|template|noscript|title|textarea|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|[^<]+|<",
     re.S | re.I,
 )
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-PARTS = re.compile(r"[A-Za-z]+")
+NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+
+
+@dataclass(slots=True)
+class Part:
+    """An element that may be set aside or marks the article, and the tokens from ``begin`` to ``end`` (exclusive) that it holds."""
+
+    name: str
+    named: bool
+    begin: int
+    end: int = -1
+
+
+def parts_set_aside(parts: list[Part], words: list[int], page_words: list[int]) -> list[Part]:
+    """The parts that hold something else than the article.
+
+    ``words`` counts each token's words outside of links, and ``page_words`` those that are
+    not in navigation, footers and the like either.  The article is the innermost ``article``
+    or ``main`` with most of the marked words; without one, it is all ``page_words``.
+    """
+    all_before, page_before = [0, *accumulate(words)], [0, *accumulate(page_words)]
+
+    def size(part: Part, before: list[int]) -> int:
+        return before[part.end] - before[part.begin]
+
+    marks = [p for p in parts if p.name in ("article", "main") and not p.named]
+    marks = [p for p in marks if size(p, page_before)] or [p for p in marks if size(p, all_before) > page_before[-1]]
+    begin, end, before = 0, len(words), page_before
+    if marks:
+        most = max(size(p, all_before) for p in marks)
+        article = min((p for p in marks if 2 * size(p, all_before) >= most), key=lambda p: size(p, all_before))
+        begin, end, before = article.begin, article.end, all_before
+    least = max(1, HOLDS_ARTICLE * (before[end] - before[begin]))
+    return [
+        p for p in parts
+        if p.name in UNSEEN
+        or p.name not in ("article", "main") and before[max(begin, min(end, p.end))] - before[min(end, max(begin, p.begin))] < least
+    ]
 
 
 def tokens(html: str) -> list[tuple[str, str, bool]]:
-    """The page as (kind, text, whether set aside): tags by name (``p``, ``/p``, ``br``), text with kind ``""``."""
-    out: list[tuple[str, str, bool]] = []
-    stack: list[tuple[str, bool]] = []
-    aside = 0
+    """The page as (kind, text, whether set aside): tags by name (``p``, ``/p``, ``br``), text with kind ``""``.
+
+    Elements whose end tag is left out end where HTML says so.
+    """
+    out: list[tuple[str, str]] = []
+    words: list[int] = []
+    page_words: list[int] = []
+    stack: list[tuple[str, Part | None]] = []
+    parts: list[Part] = []
+    unseen = apart = 0
+    linked = False
+
+    def close(depth: int) -> None:
+        nonlocal unseen, apart
+        while len(stack) > depth:
+            name, part = stack.pop()
+            unseen -= name in UNSEEN
+            apart -= name in ASIDES and name != "form"
+            if part:
+                part.end = len(out)
+
+    def end_implied(ended: set[str], bounds: set[str]) -> None:
+        depth = None
+        for i in range(len(stack) - 1, -1, -1):
+            if stack[i][0] in ended:
+                depth = i
+            elif stack[i][0] in bounds:
+                break
+        if depth is not None:
+            close(depth)
+
+    def add(kind: str, text: str) -> None:
+        n = len(text.split()) if text and not linked and not unseen else 0
+        out.append((kind, text))
+        words.append(n)
+        page_words.append(0 if apart else n)
+
     for m in TOKEN.finditer(html):
         name = m[3]
         if name is None:
             raw = m[0]
             if raw[0] != "<" or raw == "<":
-                out.append(("", unescape(raw), aside > 0))
-            elif not m[1]:
-                continue
+                if unseen and stack[-1][0] == "head" and not raw.isspace():
+                    close(len(stack) - 1)
+                add("", unescape(raw))
             continue
         name = name.lower()
+        if name == "a" or name in BLOCKS:
+            linked = name == "a" and not m[2]
         if m[2]:
-            if any(name == n for n, _ in stack):
-                while True:
-                    closed, apart = stack.pop()
-                    aside -= apart
-                    if closed == name:
-                        break
-            out.append(("/" + name, "", aside > 0))
+            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
+            if depth is not None:
+                close(depth)
+            add("/" + name, "")
             continue
+        if unseen and name not in IN_HEAD:
+            end_implied({"head"}, set())
+        if name in IMPLIED_ENDS:
+            end_implied(*IMPLIED_ENDS[name])
+        if name in ENDS_PARAGRAPH:
+            end_implied({"p"}, KEEPS_PARAGRAPH)
         if name not in EMPTY:
-            named = {p.lower() for a in NAMES.findall(m[4]) for p in PARTS.findall("".join(a))}
-            apart = name in ASIDES or name in UNSEEN or bool(named & ASIDE_NAMES) and name not in ("html", "body", "article", "main")
-            stack.append((name, apart))
-            aside += apart
-        out.append((name, "", aside > 0))
-    return out
+            named = bool(m[4]) and any(n in ASIDE_NAMES for a in NAMES.findall(m[4]) for n in "".join(a).lower().split())
+            part = None
+            if name in ASIDES or name in UNSEEN or name in ("article", "main") or named and name not in ("html", "body"):
+                part = Part(name, named, len(out))
+                parts.append(part)
+            stack.append((name, part))
+            unseen += name in UNSEEN
+            apart += name in ASIDES and name != "form"
+        add(name, "")
+    close(0)
+    changes = [0] * (len(out) + 1)
+    for part in parts_set_aside(parts, words, page_words):
+        changes[part.begin] += 1
+        changes[part.end] -= 1
+    return [(kind, text, depth > 0) for (kind, text), depth in zip(out, accumulate(changes))]
 
 
 def key(kind: str, aside: bool) -> str:

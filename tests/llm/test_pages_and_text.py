@@ -33,6 +33,26 @@ def test_article_text(scores):
         assert html_text.article_text(page(body) if body else "", scores) == "\n".join(wanted)
 
 
+def test_left_out_end_tags_and_wrappers_keep_the_article(scores):
+    long = "Many words are in this part of the page, so it is kept whole. " * 4
+    text, two = long.strip(), "\n".join([long.strip()] * 2)
+    for html, wanted in {
+        f"<html><head><meta charset=utf-8><title>T</title><body><article><p>{long}<p>{long}</article></body></html>": two,
+        f"<title>T</title><head><link rel=x><p>{long}": text,
+        f"<body><article><p>{long}<p class='notice'>Old page<p>{long}</article>": two,
+        f"<body><article><ul><li>{long}<li class=ad>Buy<li>{long}</ul></article>": two,
+        f"<body><table><tr><td class=ad>Buy<td>{long}<tr><td>{long}</table>": two,
+        f"<body><article><p>{long}</p><svg class=icon /><p>{long}</p></article>": two,
+    }.items():
+        assert html_text.article_text(html, scores) == wanted, html
+    for wrapper in ("div class='has-sidebar'", "div id=related-work", "section class='market-share'", "form action=/", "div class=widget", "div data-id=menu"):
+        for body in (f"<article><p>{long}</p><p>{long}</p></article>", f"<div><p>{long}</p><p>{long}</p></div>"):
+            html = page(f"<{wrapper}>{body}<div class=ad>Buy now</div></{wrapper.split()[0]}>")
+            assert html_text.article_text(html, scores) == two, html
+    comments = f"<section id=comments><article class=comment><p>{long * 9}</p></article></section>"
+    assert html_text.article_text(page(f"<article><p>{long}</p></article>{comments}"), scores) == text
+
+
 def test_addresses(spark):
     rng = random.Random(8)
     hosts = ["example.com", "WWW.example.com", "a.www.example.com", "notexample.com", "m.x.net", "net", "org", "b.org", "best-casino-bets.org", ""]
