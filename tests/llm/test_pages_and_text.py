@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 
 import pytest
 
@@ -91,6 +92,26 @@ def test_licences(spark):
     assert {(r.doc_id, r.line, r.license) for r in found.collect()} == {(1, 0, "MIT"), (2, 2, "MIT"), (3, 3, "CC-BY-NC-4.0")}
 
 
+def test_entire_licences_as_they_are_usually_filed(spark):
+    texts = licenses.WHOLE_LICENSES
+    terms = {name: texts[name].split("END OF TERMS")[0] for name in ("Apache-2.0", "GPL-2.0-only")}
+    docs = [(name, text) for name, text in texts.items()]
+    # Wrapped anew, lines begin with "copyright notice", "copyright license" or "COPYRIGHT HOLDERS".
+    for width in (40, 60, 72, 79):
+        for name, text in texts.items():
+            docs.append((name, "\n\n".join(textwrap.fill(part, width) for part in text.split("\n\n"))))
+    docs += [
+        ("Apache-2.0", terms["Apache-2.0"]),
+        ("GPL-2.0-only", re.sub(r"51 Franklin.*USA", "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA", terms["GPL-2.0-only"])),
+        ("MIT", texts["MIT"].replace("MIT License", "The MIT License (MIT)").replace("(c) year holder", "2001 Jo Doe\nCopyright The Loan Authors")),
+        ("BSD-3-Clause", texts["BSD-3-Clause"].replace("the copyright holder nor", "Loans Inc. nor").replace("BSD 3-Clause License", "")),
+        (None, texts["MIT"].replace("The above copyright notice and this permission notice shall be included", "Nothing shall be included")),
+    ]
+    table = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(docs)], "doc_id bigint, text string")
+    found = licenses.license_matches(table, licenses.known_texts(spark)).where("line = 0").collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, (name, _) in enumerate(docs) if name]
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng = random.Random(10)
     usual, rude = [f"word{c}" for c in "abcdefghijklmnopqrst"], ["rudeone", "rudetwo", "rudesix"]
