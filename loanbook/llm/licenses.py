@@ -1,8 +1,9 @@
 """Licence texts in documents, found by the digest of their canonical form.
 
 Canonical texts are lower case, without punctuation, white space and lines that state a
-copyright, and spell interchangeable words one way.  Entire texts name no holder.  The digests of whole documents, and of
-single lines for notices, are joined with those of known licences.
+copyright, and spell interchangeable words one way.  Entire texts name no holder.  The
+digests of whole documents, and of single lines for notices, are joined with those of
+known licences.
 """
 
 from __future__ import annotations

@@ -96,10 +96,11 @@ def test_entire_licences_as_they_are_usually_filed(spark):
     texts = licenses.WHOLE_LICENSES
     terms = {name: texts[name].split("END OF TERMS")[0] for name in ("Apache-2.0", "GPL-2.0-only")}
     docs = [(name, text) for name, text in texts.items()]
-    # Wrapped anew, lines begin with "copyright notice", "copyright license" or "COPYRIGHT HOLDERS".
+    # Wrapped anew, lines begin with "copyright notice", "copyright license" or "COPYRIGHT HOLDERS".  Copyright statements keep their lines.
     for width in (40, 60, 72, 79):
         for name, text in texts.items():
-            docs.append((name, "\n\n".join(textwrap.fill(part, width) for part in text.split("\n\n"))))
+            parts = text.split("\n\n")
+            docs.append((name, "\n\n".join(p if re.search(r"Copyright [(\[]", p) else textwrap.fill(p, width) for p in parts)))
     docs += [
         ("Apache-2.0", terms["Apache-2.0"]),
         ("GPL-2.0-only", re.sub(r"51 Franklin.*USA", "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA", terms["GPL-2.0-only"])),
