@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.llm.common import read_table, strings
+from loanbook.llm.common import kept, read_table
 
 #: Kinds of findings, in the order in which those that begin together are listed.
 KINDS = ("assign", "access", "hex", "network")
@@ -33,7 +33,7 @@ LEAST_VALUE, LEAST_ACCESS, LEAST_HEX = 8, 16, 32
 LEAST_CANDIDATE = 16
 #: Characters of a candidate read at once (longer ones are read in overlapping pieces), and those read before and behind it.
 PIECE, BEFORE, BEHIND = 64, 24, 8
-#: Documents and findings that the network is trained on, at most about.
+#: Documents that the network is trained on, at most about; and findings in them, and as many harmless candidates.
 TRAINING_DOCUMENTS = 5_000
 TRAINING_FINDINGS = 4_000
 #: Share of the held-out findings that the limit must keep.
@@ -230,7 +230,10 @@ def made_up_findings(rng: np.random.Generator, n: int) -> list[tuple[str, bool]]
 
 
 def labelled_findings(docs: DataFrame, most_documents: int, most_findings: int) -> pd.DataFrame:
-    """Text around findings by pattern and around other candidates of an even sample of documents, with ``start``, ``end``, ``secret``."""
+    """Text around findings by pattern and around other candidates of an even sample of documents, with ``start``, ``end``, ``secret``.
+
+    At most ``most_findings`` of each are drawn, so that however many there are of one, the other is not left out.
+    """
     share = min(1.0, most_documents / max(1, docs.count()))
     drawn = docs.where(F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
 
@@ -244,14 +247,15 @@ def labelled_findings(docs: DataFrame, most_documents: int, most_findings: int)
                     rows.append((text[begin : end + BEHIND], a - begin, end - begin, secret))
             yield pd.DataFrame(rows, columns=["around", "start", "end", "secret"])
 
-    rows = drawn.select("text").mapInPandas(run, "around string, start int, end int, secret boolean")
-    return rows.distinct().orderBy("secret", F.xxhash64("around"), "start").limit(most_findings).toPandas()
+    rows = kept(drawn.select("text").mapInPandas(run, "around string, start int, end int, secret boolean").distinct())
+    parts = [rows.where(which).orderBy(F.xxhash64("around"), "start", "end").limit(most_findings).toPandas() for which in ("secret", "NOT secret")]
+    return pd.concat(parts, ignore_index=True)
 
 
 def train_network(
     docs: DataFrame, most_documents: int = TRAINING_DOCUMENTS, most_findings: int = TRAINING_FINDINGS, least_recall: float = LEAST_RECALL
 ) -> CharacterNetwork:
-    """A network trained on about ``most_documents`` documents with ``most_findings`` findings, and as many made-up ones.
+    """A network trained on ``most_findings`` findings and as many harmless candidates of about ``most_documents`` documents, and on made-up ones.
 
     A third of all findings is held out for calibration.  Pattern findings are shown
     without what precedes them half of the time, so that the network also learns

@@ -49,6 +49,12 @@ def test_spans_of_a_document(spark, network):
     ]
 
 
+def test_findings_are_drawn_however_many_harmless_candidates_there_are(spark):
+    texts = [(i, f"see www.example.com/page/{i} and token = 'ab12cd34{i}'") for i in range(100)]
+    drawn = secrets.labelled_findings(spark.createDataFrame(texts, "doc_id bigint, text string"), 1000, 30)
+    assert drawn["secret"].value_counts().to_dict() == {True: 30, False: 30}
+
+
 def test_long_candidates_are_read_to_the_end():
     text = "a" * 1000 + "!"
     pieces = secrets.windows(text, 0, 1000)
