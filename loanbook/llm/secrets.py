@@ -29,11 +29,13 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
 LEAST_VALUE, LEAST_ACCESS, LEAST_HEX = 8, 16, 32
 
-#: Shortest candidate that the network reads.
-LEAST_CANDIDATE = 16
+#: Shortest candidate that the network reads, and the length from which one can be told to be a secret without a name before it.
+LEAST_CANDIDATE, LONG = 8, 16
 #: Characters of a candidate read at once (longer ones are read in overlapping pieces), and those read before and behind it.
 PIECE, BEFORE, BEHIND = 64, 24, 8
-#: Documents that the network is trained on, at most about; and findings in them, and as many harmless candidates.
+#: Characters that a filter of the network spans.
+WIDTH = 5
+#: Documents that the network is trained on, at most about; and findings in them, as many long harmless candidates, and as many short ones.
 TRAINING_DOCUMENTS = 5_000
 TRAINING_FINDINGS = 4_000
 #: Share of the held-out findings that the limit must keep.
@@ -101,6 +103,17 @@ def windows(text: str, start: int, end: int) -> list[np.ndarray]:
     return out
 
 
+def short_windows(text: str, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The ``windows`` of candidates under ``LONG`` characters, one row each, with no more padding behind than a filter spans."""
+    place = np.arange(BEFORE + LONG + BEHIND + WIDTH)
+    padded = np.zeros(BEFORE + len(text) + len(place), np.uint8)
+    padded[BEFORE : BEFORE + len(text)] = np.frombuffer(text.encode("ascii", "replace"), np.uint8)
+    codes, behind = padded[starts[:, None] + place], BEFORE + (ends - starts)[:, None]
+    codes[(place >= BEFORE) & (place < behind)] += 128
+    codes[place >= behind + BEHIND] = 0
+    return codes
+
+
 # ---------------------------------------------------------------- the network
 @dataclass
 class CharacterNetwork:
@@ -117,7 +130,7 @@ class CharacterNetwork:
     limit: float = 0.5
 
     @classmethod
-    def fresh(cls, rng: np.random.Generator, size: int = 8, width: int = 5, filters: int = 24) -> CharacterNetwork:
+    def fresh(cls, rng: np.random.Generator, size: int = 8, width: int = WIDTH, filters: int = 24) -> CharacterNetwork:
         return cls(
             rng.normal(0, 0.5, (256, size)).astype(np.float32),
             rng.normal(0, (2 / (width * size)) ** 0.5, (width, size, filters)).astype(np.float32),
@@ -229,10 +242,48 @@ def made_up_findings(rng: np.random.Generator, n: int) -> list[tuple[str, bool]]
     return [(m, bool(i % 2)) for i, m in enumerate(made)]
 
 
+def made_up_passwords(rng: np.random.Generator, befores: list[str]) -> list[tuple[str, int, int, bool]]:
+    """Short candidates as (text, start, end, secret), for each text of ``befores`` those that follow it.  None is real.
+
+    Passwords stand behind a name that announces one.  The same strings behind other
+    names, and words near such a name, are harmless.
+    """
+    telling = ["pwd", "pass", "auth", "pw", "passphrase", "passcode", "credential", "db_pass", "user_pwd", "login_pass", "basic_auth"]
+    other = ["name", "user", "title", "city", "date", "file", "host", "type", "author", "class", "compass", "passage", "status", "path", "id", "page"]
+    joints = ["=", " = ", ": ", ":", '="', "='", ' = "', '": "', "': '"]
+    syllables = ["ver", "con", "ta", "get", "sun", "user", "re", "mi", "no", "le", "ing", "tion", "set", "al", "der", "max", "th", "ou", "es"]
+    letters = list("abcdefghijkmnopqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ0123456789")
+
+    def word(least: int) -> str:
+        made = ""
+        while len(made) < least:
+            made += rng.choice(syllables)
+        return made
+
+    def password() -> str:
+        kind = rng.integers(0, 4)
+        if kind < 2:
+            return "".join(rng.choice(letters, rng.integers(8, 16)))
+        return (word(6).title() if kind == 2 else word(5)) + str(rng.integers(100, 10_000))
+
+    out = []
+    for before in befores:
+        kind = rng.integers(0, 4)
+        secret = kind < 2
+        name, joint = str(rng.choice(other if kind == 2 else telling)), str(rng.choice(joints))
+        name = (name, name.upper(), name.title())[rng.integers(0, 3)]
+        value = password() if kind < 3 else word(8)
+        begin = before + name + (" " if kind == 3 else joint)
+        text = begin + value + joint.strip(" =:")[-1:] + " " + word(8) + " " + word(3)
+        out += [(text, a, b, bool(secret and a <= len(begin) < b)) for a, b in candidate_runs(text) if a >= len(before)]
+    return out
+
+
 def labelled_findings(docs: DataFrame, most_documents: int, most_findings: int) -> pd.DataFrame:
     """Text around findings by pattern and around other candidates of an even sample of documents, with ``start``, ``end``, ``secret``.
 
-    At most ``most_findings`` of each are drawn, so that however many there are of one, the other is not left out.
+    At most ``most_findings`` are drawn, and as many long and short harmless candidates each, so that however many there are of one kind,
+    the others are not left out.
     """
     share = min(1.0, most_documents / max(1, docs.count()))
     drawn = docs.where(F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
@@ -248,7 +299,8 @@ def labelled_findings(docs: DataFrame, most_documents: int, most_findings: int)
             yield pd.DataFrame(rows, columns=["around", "start", "end", "secret"])
 
     rows = kept(drawn.select("text").mapInPandas(run, "around string, start int, end int, secret boolean").distinct())
-    parts = [rows.where(which).orderBy(F.xxhash64("around"), "start", "end").limit(most_findings).toPandas() for which in ("secret", "NOT secret")]
+    kinds = ("secret", f"NOT secret AND end - start >= {LONG}", f"NOT secret AND end - start < {LONG}")
+    parts = [rows.where(kind).orderBy(F.xxhash64("around"), "start", "end").limit(most_findings).toPandas() for kind in kinds]
     return pd.concat(parts, ignore_index=True)
 
 
@@ -258,8 +310,8 @@ def train_network(
     """A network trained on ``most_findings`` findings and as many harmless candidates of about ``most_documents`` documents, and on made-up ones.
 
     A third of all findings is held out for calibration.  Pattern findings are shown
-    without what precedes them half of the time, so that the network also learns
-    what a credential itself looks like.
+    without what precedes them half of the time if they are long, so that the network
+    also learns what a credential itself looks like.
     """
     rng = np.random.default_rng(1)
     codes, secret = [], []
@@ -267,7 +319,7 @@ def train_network(
     for around, start, end, is_secret in found.itertuples(index=False):
         value = re.search(r"[A-Za-z0-9+/_.=-]+$", around[start:end])
         start = end - len(value[0]) if value else start
-        if rng.random() < 0.5:
+        if end - start >= LONG and rng.random() < 0.5:
             around, start, end = around[start:], 0, end - start
         codes.append(windows(around, start, end)[0])
         secret.append(is_secret)
@@ -276,6 +328,9 @@ def train_network(
         before = places[rng.integers(0, len(places))]
         codes.append(windows(before + value + " and", len(before), len(before) + len(value))[0])
         secret.append(is_secret)
+    for text, start, end, is_secret in made_up_passwords(rng, [places[i] for i in rng.integers(0, len(places), most_findings)]):
+        codes.append(windows(text, start, end)[0])
+        secret.append(is_secret)
     x, y = np.array(codes), np.array(secret, bool)
     held_out = rng.random(len(x)) < 1 / 3
     network = CharacterNetwork.fresh(rng)
@@ -295,17 +350,25 @@ def find_secrets(docs: DataFrame, network: CharacterNetwork) -> DataFrame:
 
     @F.pandas_udf("array<struct<kind: string, start: int, end: int>>")
     def run(texts: pd.Series) -> pd.Series:
-        found, codes, owners = [], [], []
+        found, long, short = [], ([], []), ([], [])
         for i, text in enumerate(texts):
             sure, rest = scan(text)
             found.append(sure)
-            for span in rest:
-                pieces = windows(text, *span)
-                codes += pieces
-                owners += [(i, *span)] * len(pieces)
-        if codes:
-            for i, a, b in sorted({owner for owner, chance in zip(owners, network.chances(np.array(codes))) if chance >= network.limit}):
-                found[i].append((a, 3, b))
+            for a, b in rest:
+                if b - a >= LONG:
+                    pieces = windows(text, a, b)
+                    long[0].extend(pieces)
+                    long[1].extend([(i, a, b)] * len(pieces))
+            spans = np.array([(i, a, b) for a, b in rest if b - a < LONG])
+            if len(spans):
+                short[0].append(short_windows(text, spans[:, 1], spans[:, 2]))
+                short[1].append(spans)
+        chosen = set()
+        for codes, owners in ((np.array(long[0]), np.array(long[1])), map(np.concatenate, short) if short[0] else ([], [])):
+            if len(codes):
+                chosen.update(map(tuple, owners[network.chances(codes) >= network.limit].tolist()))
+        for i, a, b in chosen:
+            found[i].append((a, 3, b))
         return pd.Series([[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in sorted(each)] for each in found], dtype=object)
 
     return docs.select("doc_id", run("text").alias("findings"))

@@ -21,9 +21,8 @@ def test_patterns(text):
     wanted += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
     wanted += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
     assert found == sorted(wanted)
-    for a, b in rest:
-        assert re.fullmatch(r"[A-Za-z0-9+/_.=-]{16,}", text[a:b])
-        assert all(e <= a or s >= b for s, _, e in found)
+    runs = [m.span() for m in re.finditer("[A-Za-z0-9+/_.=-]{8,}", text)]
+    assert [tuple(span) for span in rest] == [(a, b) for a, b in runs if all(e <= a or s >= b for s, _, e in found)]
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +40,21 @@ def test_network_on_unseen_credentials(network):
     assert found[~secret].mean() < 0.05
 
 
+def test_short_passwords_behind_other_names(spark, network):
+    # Made-up passwords.
+    texts = ["the db pwd: hk3mWq82x is", "with pass = 'Rt7vLp2sQd' and", "use auth=Zr81kkPq0 here", "my pwd is in the notebook between mountains"]
+    found = secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), network).collect()
+    assert {texts[r.doc_id][f.start : f.end] for r in found for f in r.findings} == {"hk3mWq82x", "Rt7vLp2sQd", "auth=Zr81kkPq0"}
+
+
+def test_short_windows_are_scored_like_long_ones(network):
+    text = "hunter2x é😀 behind12 and some more words, lastword"
+    spans = np.array(secrets.candidate_runs(text))
+    short, long = secrets.short_windows(text, *spans.T), np.array([secrets.windows(text, a, b)[0] for a, b in spans])
+    assert (long[:, : short.shape[1]] == short).all() and not long[:, short.shape[1] :].any()
+    assert np.allclose(network.scores(short), network.scores(long), atol=1e-4)
+
+
 def test_spans_of_a_document(spark, network):
     text = "é 😀 token = 'abcdefgh1234' then ghp_Zx81kQpL0aTt5RvBn37YcWm2HsKd94UeJf6G end"
     found = secrets.find_secrets(spark.createDataFrame([(1, text)], "doc_id bigint, text string"), network).first()["findings"]
