@@ -32,7 +32,7 @@ SAMPLE_QUERIES = 300
 LEAF_ROWS = 600
 LEAST_SAMPLED = 8
 #: Share of the true neighbours that calibration must reach.
-RECALL = 0.94
+RECALL = 0.95
 #: Vectors of a leaf that are searched in one group; larger leaves are divided evenly.
 GROUP_ROWS = 50_000
 #: Products computed at once.

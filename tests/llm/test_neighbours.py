@@ -26,6 +26,16 @@ def test_recall_and_order(spark):
     assert exact / (150 * 20) >= 0.9
 
 
+def test_calibration_reaches_its_recall(spark):
+    vectors = np.random.default_rng(12).normal(size=(10_000, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, vector array<double>")
+    forest, visited = neighbours.grow_forest(table, len(vectors), 20)
+    queries, homes = np.random.default_rng(2).permutation(len(vectors))[:300], forest.home_leaves(vectors)
+    near = np.argsort(-(vectors[queries] @ vectors.T), axis=1)[:, :21]
+    found = [np.isin(homes[ids[1:]], leaves).any(axis=1) for ids, leaves in zip(near, forest.visits(vectors[queries], visited))]
+    assert np.mean(found) >= 0.95
+
+
 def test_odd_vectors(spark):
     rows = [(0, [1.0, 0.0]), (20, [2.0, 1.0]), (1, [1.0, 0.0]), (2, None), (3, [0.0, 0.0]), (4, [float("nan"), 1.0]), (5, [float("inf"), 1.0]), (6, [None, 1.0]), (7, []), (8, [-1.0, -0.0]), (40, None), (1, [1.0, 0.0])]
     table = spark.createDataFrame(rows, KINDS)
