@@ -33,7 +33,7 @@ LEAF_ROWS = 600
 LEAST_SAMPLED = 8
 #: Share of the true neighbours that calibration must reach.
 RECALL = 0.95
-#: Vectors of a leaf that are searched in one group; larger leaves are divided evenly.
+#: Vectors of a leaf, and queries that visit it, that are searched in one group; larger leaves are divided evenly by both.
 GROUP_ROWS = 50_000
 #: Products computed at once.
 BLOCK = 1 << 22
@@ -182,12 +182,32 @@ def nearest(vectors: DataFrame, queries: DataFrame, most: int = NEIGHBOURS) -> D
     distinct = distinct.where(F.size("vector") == size)
     forest, visited = grow_forest(distinct, rows, most)
     parts = max(1, -(-rows * TREES // (max(1, forest.leaves) * GROUP_ROWS)))
+    # Equal query vectors are searched once.
+    asked = usable(queries).where(F.size("vector") == size).withColumnRenamed("vec_id", "query_id")
+    searched = asked.groupBy("vector").agg(F.min("query_id").alias("query"))
+
+    def count_visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(forest.leaves, np.int64)
+        for batch in batches:
+            for leaves in forest.visits(matrix(batch["vector"]), visited):
+                counts[leaves] += 1
+        yield pd.DataFrame({"leaf": np.flatnonzero(counts), "visits": counts[counts > 0]})
+
+    # Into how many groups the queries of each leaf are divided; each group gets the leaf's vectors.
+    shares = np.ones(forest.leaves, np.int64)
+    if queries.count() > GROUP_ROWS:
+        counted = searched.select("vector").mapInPandas(count_visits, "leaf bigint, visits bigint").groupBy("leaf").agg(F.sum("visits").alias("visits"))
+        for leaf, visits_of_leaf in counted.collect():
+            shares[leaf] = -(-visits_of_leaf // GROUP_ROWS)
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             homes, ids = forest.home_leaves(matrix(batch["vector"])), batch["vec_id"].to_numpy()
             for leaves in homes.T:
-                yield pd.DataFrame({"leaf": leaves, "part": ids % parts, "vec_id": ids, "vector": batch["vector"]})
+                for share in range(shares[leaves].max(initial=1)):
+                    at = np.flatnonzero(shares[leaves] > share)
+                    part = ids[at] % parts * shares[leaves[at]] + share
+                    yield pd.DataFrame({"leaf": leaves[at], "part": part, "vec_id": ids[at], "vector": batch["vector"].to_numpy()[at]})
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -195,8 +215,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, most: int = NEIGHBOURS) -> D
                 some = batch.iloc[at : at + 500]
                 leaves = list(forest.visits(matrix(some["vector"]), visited))
                 rows = some.loc[some.index.repeat([len(x) for x in leaves])].assign(leaf=np.concatenate(leaves).astype(np.int64))
+                # Ids may all be multiples of one number, so their hash divides them.
+                of_leaf = shares[rows["leaf"]]
+                share = (pd.util.hash_array(rows["query"].to_numpy()) >> np.uint64(1)).astype(np.int64) % of_leaf
                 for part in range(parts):
-                    yield rows.assign(part=part)[["leaf", "part", "query", "vector"]]
+                    yield rows.assign(part=part * of_leaf + share)[["leaf", "part", "query", "vector"]]
 
     def search(asked: pd.DataFrame, leaf: pd.DataFrame) -> pd.DataFrame:
         both = len(asked) and len(leaf)
@@ -204,9 +227,6 @@ def nearest(vectors: DataFrame, queries: DataFrame, most: int = NEIGHBOURS) -> D
         scores, ids = (pd.Series([each[i] for each in found], dtype=object) for i in (0, 1))
         return pd.DataFrame({"query": asked["query"].iloc[: len(found)].reset_index(drop=True), "scores": scores, "ids": ids})
 
-    # Equal query vectors are searched once.
-    asked = usable(queries).where(F.size("vector") == size).withColumnRenamed("vec_id", "query_id")
-    searched = asked.groupBy("vector").agg(F.min("query_id").alias("query"))
     indexed = distinct.mapInPandas(index, "leaf bigint, part bigint, vec_id bigint, vector array<double>")
     visits = searched.mapInPandas(visit, "leaf bigint, part bigint, query bigint, vector array<double>")
     found = visits.groupBy("leaf", "part").cogroup(indexed.groupBy("leaf", "part")).applyInPandas(

@@ -36,6 +36,22 @@ def test_calibration_reaches_its_recall(spark):
     assert np.mean(found) >= 0.95
 
 
+def test_groups_are_bounded_in_queries_too(spark, monkeypatch):
+    vectors = np.random.default_rng(13).normal(size=(1000, 8)).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], KINDS)
+    queries = table.where("vec_id % 4 = 0")
+    wanted = {tuple(r) for r in neighbours.nearest(table, queries).collect()}
+    search = neighbours.best_products
+
+    def bounded(asked, leaf, ids, most):
+        assert len(asked) <= 130 or len(asked) == neighbours.SAMPLE_QUERIES
+        return search(asked, leaf, ids, most)
+
+    monkeypatch.setattr(neighbours, "best_products", bounded)
+    monkeypatch.setattr(neighbours, "GROUP_ROWS", 100)
+    assert {tuple(r) for r in neighbours.nearest(table, queries).collect()} == wanted
+
+
 def test_odd_vectors(spark):
     rows = [(0, [1.0, 0.0]), (20, [2.0, 1.0]), (1, [1.0, 0.0]), (2, None), (3, [0.0, 0.0]), (4, [float("nan"), 1.0]), (5, [float("inf"), 1.0]), (6, [None, 1.0]), (7, []), (8, [-1.0, -0.0]), (40, None), (1, [1.0, 0.0])]
     table = spark.createDataFrame(rows, KINDS)
