@@ -140,23 +140,17 @@ def mixture(docs: DataFrame, weights: tuple = WEIGHTS, most_epochs: int = MOST_E
 def mixed_documents(docs: DataFrame, weights: tuple = WEIGHTS, most_epochs: int = MOST_EPOCHS) -> DataFrame:
     """The documents of the mix, with the columns of ``docs``.
 
-    A document comes once per epoch.  Where the budget ends inside one, its first
-    words form a last, shorter copy; ``n_chars``, if there, is counted anew for it.
-    Documents without words are in no mix.
+    A document comes whole, once per epoch.  The one in which the budget ends is taken
+    once more if that comes nearer to the budget than leaving it out.  Documents without
+    words are in no mix.
     """
     sized = with_size_and_key(docs.select("doc_id", "source", "text")).drop("text")
     plan = mixture_plan(kept(sized), weights, most_epochs)
     # The columns travel in one, where their names cannot clash with those of the plan.
     rows = with_size_and_key(docs.select(F.struct("*").alias("row"), "doc_id", "source", "text"))
-    parts = rows.join(plan, F.col("source").eqNullSafe(F.col("name"))).withColumn("last", _last_words())
-    last = F.when(F.col("last") > 0, F.array("last")).otherwise(F.array().cast("array<bigint>"))
-    copies = parts.where("size > 0").withColumn("words", F.explode(F.concat(F.array_repeat("size", F.col("epochs").cast("int")), last)))
-    shorter = F.col("words") < F.col("size")
-    # Possessive repetition: Java would else call itself for each word and run out of stack.
-    start = F.concat(F.lit(r"^[\x20\x09-\x0D]*+(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]++){"), F.col("words") - 1, F.lit(r"}+[^\x20\x09-\x0D]++"))
-    cut = copies.withColumn("cut", F.when(shorter, F.regexp_substr("text", start)).otherwise(F.col("text")))
-    changed = {"text": F.col("cut"), "n_chars": F.when(shorter, F.length("cut")).otherwise(F.col("row")["n_chars"] if "n_chars" in docs.columns else None)}
-    return cut.select(*[(changed[f.name].cast(f.dataType) if f.name in changed else F.col("row")[f.name]).alias(f.name) for f in docs.schema])
+    parts = rows.where("size > 0").join(plan, F.col("source").eqNullSafe(F.col("name")))
+    copies = (F.col("epochs") + (2 * _last_words() >= F.col("size")).cast("int")).cast("int")
+    return parts.select("row", F.explode(F.array_repeat(F.lit(1), copies))).select("row.*")
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,10 +48,13 @@ def test_mixture(spark):
     assert len(got) == len(rows)
     assert all(abs(taken[s] - targets[s]) <= 1 for s in targets)
     assert {tuple(r) for r in mixing.mixture(docs.repartition(3)).collect()} == {tuple(r) for r in got}
-    copies = defaultdict(int)
+    texts, copies, words = {i: text for i, text, _ in rows}, defaultdict(int), defaultdict(int)
     for r in mixing.mixed_documents(docs).collect():
-        copies[r.doc_id] += len(r.text.split())
-    assert copies == {r.doc_id: r.taken for r in got if r.taken}
+        assert r.text == texts[r.doc_id]
+        copies[r.doc_id] += 1
+        words[r.source] += len(r.text.split())
+    assert copies == {r.doc_id: n for r in got if r.size and (n := (2 * r.taken + r.size) // (2 * r.size))}
+    assert all(abs(words[s] - targets[s]) <= 21 for s in targets)  # half of the longest document
 
 
 def test_packing(spark):
