@@ -117,6 +117,11 @@ def split_month_code(code: Column) -> tuple[Column, Column]:
     return F.substring(text, 1, 4), F.substring(text, 5, 2)
 
 
+def money(col: Column) -> Column:
+    """An amount with cents as an exact decimal, for sums and comparisons; NULL if it is no finite number."""
+    return col.try_cast("decimal(18,2)")
+
+
 def month_label(col: Column) -> Column:
     """``yyyy-MM`` text of a date or timestamp."""
     return F.date_format(col, "yyyy-MM")

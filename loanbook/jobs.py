@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanbook.operators import arrears as ARR
 from loanbook.operators import balances as BAL
 from loanbook.operators import borrowers as BOR
 from loanbook.operators import cleaning as C
@@ -18,11 +19,12 @@ from loanbook.operators import deliveries as DEL
 from loanbook.operators import distributions as D
 from loanbook.operators import ledger as LED
 from loanbook.operators import loans as L
+from loanbook.operators import matching as M
 from loanbook.operators import pair_analyses as PA
 from loanbook.operators import pairs as P
 from loanbook.operators import performance as PERF
 from loanbook.operators import repayments as RP
-from loanbook.session import job_folder, run_folder
+from loanbook.session import job_folder
 from loanbook.sources import store
 from loanbook.sources.tables import read_raw
 
@@ -61,8 +63,8 @@ def clean_repayments_loader(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unparsed_repayment_times(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes the rows with unreadable payment times to a quarantine table of their own and returns it."""
-    path = f"{run_folder(spark, 'unparsed_repayment_times')}/quarantine"
+    """Writes the rows with unreadable payment times to a quarantine table, replacing an earlier one, and returns it."""
+    path = f"{job_folder(spark, 'unparsed_repayment_times', folder)}/quarantine"
     store.write_table(C.unparsed_repayment_times(raw_repayments(spark, folder)), path)
     return store.read_table(spark, path)
 
@@ -121,6 +123,10 @@ def outstanding_summary(spark: SparkSession, folder: str) -> DataFrame:
     return BAL.outstanding_summary(underpaid_balances(spark, folder))
 
 
+def oldest_first_set_off(spark: SparkSession, folder: str) -> DataFrame:
+    return BAL.oldest_first_set_off(loans(spark, folder), raw_repayments(spark, folder))
+
+
 def loan_performance(spark: SparkSession, folder: str) -> DataFrame:
     perf = PERF.loan_performance(loans(spark, folder), clean_repayments_loader(spark, folder))
     PERF.register_performance_view(perf)
@@ -268,6 +274,10 @@ def repayment_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return D.repayment_lag_quantiles(weighted(spark, folder))
 
 
+def borrowing_chains(spark: SparkSession, folder: str, max_gap_days: int = 7) -> DataFrame:
+    return BOR.borrowing_chains(loans(spark, folder), max_gap_days)
+
+
 def customer_repayment_profile(spark: SparkSession, folder: str) -> DataFrame:
     return BOR.customer_repayment_profile(loans(spark, folder), repayments(spark, folder))
 
@@ -297,6 +307,30 @@ def collection_curves(spark: SparkSession, folder: str) -> DataFrame:
     return LED.collection_curves(read_raw(spark, folder, "loan_accounts"), read_raw(spark, folder, "loan_payments"))
 
 
+def arrears_by_month_end(spark: SparkSession, folder: str) -> DataFrame:
+    return ARR.arrears_by_month_end(read_raw(spark, folder, "loan_accounts"), read_raw(spark, folder, "loan_payments"))
+
+
+def arrears_roll_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return ARR.arrears_roll_rates(read_raw(spark, folder, "loan_accounts"), read_raw(spark, folder, "loan_payments"))
+
+
+def settlement_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return LED.settlement_curve(read_raw(spark, folder, "loan_accounts"), read_raw(spark, folder, "loan_payments"))
+
+
+def bounced_payments(spark: SparkSession, folder: str) -> DataFrame:
+    return LED.bounced_payments(read_raw(spark, folder, "loan_payments"))
+
+
+def loan_account_match(spark: SparkSession, folder: str) -> DataFrame:
+    return M.loan_account_match(loans(spark, folder), read_raw(spark, folder, "loan_accounts"))
+
+
+def collections_development(spark: SparkSession, folder: str) -> DataFrame:
+    return DEL.collections_development(raw_repayments(spark, folder), read_raw(spark, folder, "repayment_batches"))
+
+
 def delivery_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return DEL.delivery_reconciliation(raw_repayments(spark, folder), read_raw(spark, folder, "repayment_batches"))
 

@@ -62,6 +62,71 @@ def collection_curves(accounts: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def settlement_curve(accounts: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per tenure, the share of loans still unsettled after each day on which some settle (Kaplan-Meier estimate).
+
+    A loan that is still open counts as at risk up to the day of the latest payment of all.
+    Loans are counted per tenure and day first, so the running figures are over days.
+    """
+    settled = loan_set_off(accounts, payments).select("loan_id", "settled_on").join(
+        accounts.where(F.col("principal_cents") + F.col("fee_cents") > 0).select("loan_id", "disbursed_on", "due_on"), "loan_id"
+    )
+    # One row with the day of the latest payment.
+    seen_until = payments.agg(F.max("paid_on")).scalar()
+    days = settled.groupBy(
+        F.datediff("due_on", "disbursed_on").alias("tenure"),
+        F.datediff(F.coalesce("settled_on", seen_until), F.col("disbursed_on")).alias("day"),
+    ).agg(F.count("settled_on").alias("settled_count"), F.count(F.lit(1)).alias("n"))
+    by_day = Window.partitionBy("tenure").orderBy("day")
+    onward = by_day.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    at_risk = days.withColumn("at_risk", F.sum("n").over(onward)).where("settled_count > 0")
+    stay_open = 1 - F.col("settled_count") / F.col("at_risk")
+    return at_risk.select("tenure", "day", "at_risk", "settled_count", F.product(stay_open).over(by_day).alias("open_share"))
+
+
+def bounced_payments(payments: DataFrame) -> DataFrame:
+    """Each entry that takes money back with the payment behind it: the latest of the same loan and amount still free.
+
+    Payments and entries of one loan and amount are like opening and closing brackets.  The
+    depth after a payment, and before an entry, tells which belong together: an entry takes
+    the payment of its depth that comes right before it, if there is one.
+    """
+    known = payments.where("loan_id IS NOT NULL AND amount_cents <> 0").select(
+        "loan_id", "amount_cents", "paid_on", (F.col("amount_cents") < 0).alias("back"), F.abs("amount_cents").alias("size")
+    )
+    in_order = Window.partitionBy("loan_id", "size").orderBy("paid_on", "back")
+    depth = F.sum(F.when(F.col("back"), -1).otherwise(1)).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    placed = known.withColumns({"place": F.row_number().over(in_order), "depth": depth + F.col("back").cast("int")})
+    same = Window.partitionBy("loan_id", "size", "depth").orderBy("place")
+    behind = F.when(~F.lag("back").over(same), F.lag("paid_on").over(same))
+    found = placed.withColumn("behind", behind).where("back").select("loan_id", "amount_cents", F.col("paid_on").alias("taken_back_on"), "behind")
+    nameless = payments.where("loan_id IS NULL AND amount_cents < 0").select(
+        "loan_id", "amount_cents", F.col("paid_on").alias("taken_back_on"), F.lit(None).cast("date").alias("behind")
+    )
+    return found.unionByName(nameless).select(
+        "loan_id", "amount_cents", "taken_back_on", F.col("behind").alias("paid_on"), F.datediff("taken_back_on", "behind").alias("days_held")
+    )
+
+
+OUTCOMES = ["booked", "no loan id", "unknown loan id"]
+
+
+def payments_without_loan(accounts: DataFrame, payments: DataFrame) -> DataFrame:
+    """The payments that name no loan, or one that is not in the ledger, as they are."""
+    unknown = payments.where("loan_id IS NOT NULL").join(accounts.select("loan_id"), "loan_id", "left_anti")
+    return payments.where("loan_id IS NULL").unionByName(unknown)
+
+
+def payment_outcomes(accounts: DataFrame, payments: DataFrame) -> DataFrame:
+    """Number and amount of the payments that are booked to a loan, name none, or name an unknown one; always three rows."""
+    sums = payments.groupBy("loan_id").agg(F.count(F.lit(1)).alias("n"), F.sum("amount_cents").alias("cents"))
+    marked = sums.join(accounts.select("loan_id", F.lit(True).alias("known")), "loan_id", "left")
+    outcome = F.when(F.col("known"), OUTCOMES[0]).when(F.col("loan_id").isNull(), OUTCOMES[1]).otherwise(OUTCOMES[2])
+    counted = [F.coalesce(F.sum(F.when(outcome == o, F.col(c))), F.lit(0)) for o in OUTCOMES for c in ("n", "cents")]
+    rows = [F.struct(F.lit(o).alias("outcome"), counted[2 * i].alias("payment_count"), counted[2 * i + 1].alias("amount_cents")) for i, o in enumerate(OUTCOMES)]
+    return marked.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+
 # Reference SQL (DuckDB) for the tests, over the raw tables.
 LOAN_SET_OFF_SQL = """
 WITH ends AS (
@@ -88,3 +153,22 @@ sums AS (
     WHERE l.cohort_month = g.cohort_month AND p.paid_on < g.cohort_month + to_months(CAST(g.months_since + 1 AS INTEGER))), 0) AS collected_cents
   FROM grid g)
 SELECT *, collected_cents / nullif(owed_cents, 0) * 100 AS collected_pct FROM sums"""
+
+
+SETTLEMENT_CURVE_SQL = f"""
+WITH set_off AS ({LOAN_SET_OFF_SQL}),
+loans AS (
+  SELECT a.due_on - disbursed_on AS tenure, settled_on IS NOT NULL AS settled,
+         coalesce(settled_on, (SELECT max(paid_on) FROM loan_payments)) - disbursed_on AS day
+  FROM loan_accounts a JOIN set_off USING (loan_id) WHERE owed_cents > 0),
+steps AS (
+  SELECT tenure, day, (SELECT count(*) FROM loans x WHERE x.tenure = l.tenure AND x.day >= l.day) AS at_risk, count(*) AS settled_count
+  FROM loans l WHERE settled GROUP BY tenure, day)
+SELECT *, (SELECT product(1 - x.settled_count / x.at_risk) FROM steps x WHERE x.tenure = s.tenure AND x.day <= s.day) AS open_share FROM steps s"""
+
+PAYMENT_OUTCOMES_SQL = """
+WITH marked AS (
+  SELECT amount_cents, CASE WHEN loan_id IS NULL THEN 'no loan id' WHEN loan_id IN (SELECT loan_id FROM loan_accounts) THEN 'booked' ELSE 'unknown loan id' END AS outcome
+  FROM loan_payments)
+SELECT o.outcome, count(amount_cents) AS payment_count, coalesce(sum(amount_cents), 0)::BIGINT AS amount_cents
+FROM (VALUES ('booked'), ('no loan id'), ('unknown loan id')) AS o(outcome) LEFT JOIN marked USING (outcome) GROUP BY o.outcome"""

@@ -13,6 +13,9 @@ with all of its customer's payments (a many-to-many join).  Two forms exist:
   for.  A pooled account with a tenth of all payments collapses to a few
   hundred rows before the shuffle, and the join output per loan is bounded by
   its customer's distinct payment days rather than payments.
+
+Both merge two shuffled sides, however small one is: a join that broadcasts a side forms
+all pairs in the few tasks that read the other one.
 """
 
 from __future__ import annotations
@@ -40,7 +43,7 @@ def pair_by_customer(loans: DataFrame, repayments: DataFrame) -> DataFrame:
     NULL repayment columns; repayments of customers without loans drop out.
     """
     rep = repayments.where(F.col("customer_id").isNotNull())
-    matched = loans.join(rep, "customer_id", "inner")
+    matched = loans.join(rep.hint("merge"), "customer_id", "inner")
     paying = rep.select("customer_id").distinct()
     unmatched = loans.join(paying, "customer_id", "left_anti")
     return matched.unionByName(unmatched, allowMissingColumns=True)
@@ -100,7 +103,7 @@ def weighted_pairs(loans: DataFrame, repayments: DataFrame) -> DataFrame:
     payment columns, exactly like its single pair.
     """
     days = repayment_days(repayments)
-    joined = loans.select(*_LOAN_KEYS).join(days, "customer_id", "left")
+    joined = loans.select(*_LOAN_KEYS).join(days.hint("merge"), "customer_id", "left")
     joined = joined.withColumns({
         "w": F.coalesce(F.col("n"), F.lit(1)).cast("bigint"),
         "days_to_repay": F.datediff(F.col("pay_date"), F.col("disb_date")),

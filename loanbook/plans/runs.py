@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook import jobs
+from loanbook.operators import arrears as ARR
 from loanbook.operators import cleaning as C
 from loanbook.operators import distributions as D
+from loanbook.operators import ledger as LED
 from loanbook.operators import loans as L
 from loanbook.operators import pair_analyses as PA
 from loanbook.operators import pairs as P
@@ -25,6 +27,7 @@ from loanbook.operators import repayments as RP
 from loanbook.plans import reports as REP
 from loanbook.session import job_folder, run_folder
 from loanbook.sources import store
+from loanbook.sources.tables import read_raw
 
 SQL_FILE = os.path.join(os.path.dirname(__file__), "sql_run.sql")
 
@@ -201,6 +204,39 @@ def portfolio_analysis(spark: SparkSession, folder: str) -> DataFrame:
     return run_portfolio(spark, jobs.raw_loans(spark, folder), jobs.raw_repayments(spark, folder), out)
 
 
+# ---------------------------------------------------------------- ledger run
+def run_ledger(spark: SparkSession, accounts: DataFrame, payments: DataFrame, out: str) -> DataFrame:
+    """The loan-level run: book every payment to its loan and write the loan-level tables under ``out``.
+
+    Writes ``loan_set_off``, ``arrears_by_month_end``, ``collection_curves``, and the payments
+    without a known loan as ``quarantine``, each replacing an earlier one.  Returns the
+    number and amount of payments per outcome (``control_totals``).  The run fails if those
+    totals differ from what was written, so no money goes missing unseen.
+    """
+    tables = {
+        "loan_set_off": LED.loan_set_off(accounts, payments),
+        "arrears_by_month_end": ARR.arrears_by_month_end(accounts, payments),
+        "collection_curves": LED.collection_curves(accounts, payments),
+        "quarantine": LED.payments_without_loan(accounts, payments),
+        "control_totals": LED.payment_outcomes(accounts, payments),
+    }
+    for name, table in tables.items():
+        store.write_table(table, os.path.join(out, name))
+    written = {name: store.read_table(spark, os.path.join(out, name)) for name in tables}
+    totals = {r["outcome"]: r["amount_cents"] for r in written["control_totals"].collect()}
+    booked = written["loan_set_off"].agg(F.sum("paid_cents")).first()[0] or 0
+    set_aside = written["quarantine"].agg(F.sum("amount_cents")).first()[0] or 0
+    if (booked, booked + set_aside) != (totals["booked"], sum(totals.values())):
+        raise RuntimeError(f"payments of {booked} cents booked and {set_aside} set aside don't add up to {totals}")
+    return written["control_totals"]
+
+
+def ledger_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """Loan-level run over the ledger tables of ``folder``."""
+    out = job_folder(spark, "ledger_analysis", folder)
+    return run_ledger(spark, read_raw(spark, folder, "loan_accounts"), read_raw(spark, folder, "loan_payments"), out)
+
+
 # ---------------------------------------------------------------- report jobs
 def _report_path(spark: SparkSession, folder: str) -> str:
     """The report on ``folder``, which all report jobs write to."""

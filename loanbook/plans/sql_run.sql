@@ -47,10 +47,13 @@ ORDER BY year, month
 -- next
 -- outstanding_summary
 -- Every copy of a loan is set against all that its customer has paid.
-WITH received AS (SELECT customer_id, sum(amount) AS total FROM repayments GROUP BY customer_id),
-copies AS (SELECT customer_id, loan_amount AS principal, loan_fee AS fee, disb_date, count(*) AS n FROM loans GROUP BY ALL),
+WITH received AS (SELECT customer_id, sum(CAST(amount AS DECIMAL(18, 2))) AS total FROM repayments GROUP BY customer_id),
+copies AS (
+  SELECT customer_id, CAST(loan_amount AS DECIMAL(18, 2)) AS principal, CAST(loan_fee AS DECIMAL(18, 2)) AS fee, disb_date, count(*) AS n
+  FROM loans GROUP BY ALL
+),
 open AS (
-  SELECT principal - n * coalesce(total, 0) AS gap FROM copies LEFT JOIN received USING (customer_id)
+  SELECT CAST(principal - n * coalesce(total, 0) AS DOUBLE) AS gap FROM copies LEFT JOIN received USING (customer_id)
   WHERE n * coalesce(total, 0) < principal + fee
 )
 SELECT count(*) AS outstanding_loans,
