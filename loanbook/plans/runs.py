@@ -30,6 +30,7 @@ from loanbook.sources import store
 from loanbook.sources.tables import read_raw
 
 SQL_FILE = os.path.join(os.path.dirname(__file__), "sql_run.sql")
+VIEW_FILE = os.path.join(os.path.dirname(__file__), "performance_view.sql")
 
 
 # ---------------------------------------------------------------- loader
@@ -67,6 +68,47 @@ def load_tables(spark: SparkSession, folder: str) -> DataFrame:
     return store_tables(spark, jobs.raw_loans(spark, folder), jobs.raw_repayments(spark, folder), target)
 
 
+DATABASE = "loanbook"
+
+
+def open_performance_view(spark: SparkSession, database: str = DATABASE) -> DataFrame:
+    """The lasting performance view over the named tables, created where there is none yet."""
+    for name in ("loans", "repayments"):
+        store.open_named_table(spark, database, name)
+    with open(VIEW_FILE, encoding="utf-8") as fh:
+        spark.sql(f"CREATE VIEW IF NOT EXISTS `{database}`.{PERF.VIEW_NAME} AS {fh.read().replace('{database}', f'`{database}`')}")
+    return spark.table(f"`{database}`.{PERF.VIEW_NAME}")
+
+
+def column_profile(table: DataFrame, name: str) -> DataFrame:
+    """Per column of ``table``: rows, filled ones, and distinct values."""
+    cells = [
+        F.struct(F.lit(c).alias("column_name"), F.count(F.lit(1)).alias("row_count"), F.count(c).alias("filled_count"), F.count_distinct(F.col(c)).alias("distinct_count"))
+        for c in table.columns
+    ]
+    return table.agg(F.array(*cells).alias("cells")).select(F.lit(name).alias("table_name"), F.inline("cells"))
+
+
+def load_csv_exports(spark: SparkSession, exports: str, database: str = DATABASE) -> DataFrame:
+    """Load ``loans.csv`` and ``repayments.csv`` of the folder ``exports`` into named tables, and profile them.
+
+    Columns are found by name, in any order.  Values are typed as by :func:`store_tables`; a
+    loan date or tenure that does not parse fails the load before anything is replaced.  The
+    tables and the performance view over them stay for later sessions; an existing view is kept.
+    """
+    typed = {
+        "loans": C.clean_loans(read_raw(spark, exports, "loans", "csv"), derive=False),
+        "repayments": C.clean_repayments_loader(read_raw(spark, exports, "repayments", "csv")),
+    }
+    typed["loans"].write.format("noop").mode("overwrite").save()
+    for name, table in typed.items():
+        store.save_named_table(table, database, name)
+    open_performance_view(spark, database)
+    profile = REP.union_all([column_profile(store.open_named_table(spark, database, name), name) for name in typed])
+    # A few rows; made a table of their own, so a later run may replace the stored ones.
+    return spark.createDataFrame(profile.collect(), profile.schema)
+
+
 # ---------------------------------------------------------------- SQL run
 def sql_statements() -> list[tuple[str, str]]:
     """The SQL run's statements as (name, text), read from ``sql_run.sql``."""

@@ -1,4 +1,4 @@
-"""Stored tables and the report sink (Parquet folders).
+"""Stored tables, by path or by name, CSV exports, and the report sink.
 
 Writes replace earlier contents, or replace only the partitions they carry
 (dynamic partition overwrite), so a rerun or a retried task never doubles
@@ -12,6 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanbook.session import work_root
+from loanbook.sources.tables import CSV_OPTIONS
+
 
 def write_table(df: DataFrame, path: str) -> None:
     """Store ``df`` at ``path``, replacing earlier contents."""
@@ -58,6 +61,34 @@ def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
+def named_table_path(spark: SparkSession, database: str, name: str) -> str:
+    return f"{work_root(spark)}/databases/{database}/{name}"
+
+
+def save_named_table(df: DataFrame, database: str, name: str) -> None:
+    """Store ``df`` as table ``name`` of a database of the catalog, replacing earlier contents."""
+    spark = df.sparkSession
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    df.write.mode("overwrite").option("path", named_table_path(spark, database, name)).saveAsTable(f"`{database}`.`{name}`")
+
+
+def open_named_table(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """A table that :func:`save_named_table` has stored, in this session or an earlier one.
+
+    A session whose catalog has forgotten it, as one without a metastore does when it ends,
+    learns it again from the stored files.
+    """
+    if not spark.catalog.tableExists(f"`{database}`.`{name}`"):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        spark.sql(f"CREATE TABLE `{database}`.`{name}` USING parquet LOCATION '{named_table_path(spark, database, name)}'")
+    return spark.table(f"`{database}`.`{name}`")
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Store ``df`` as CSV files with a header line, NULL as an empty field, replacing earlier contents."""
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+
+
 REPORT_COLUMNS = ["section", "segment", "metric", "value"]
 
 

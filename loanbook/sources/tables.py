@@ -55,6 +55,13 @@ TABLE_SCHEMAS = {
 }
 
 
+#: Quotes within quoted text are doubled; line breaks in it, and white space, are text.  An empty field is NULL.
+CSV_OPTIONS = {
+    "header": True, "quote": '"', "escape": '"', "multiLine": True, "nullValue": "", "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
 class MissingColumnsError(ValueError):
     pass
 
@@ -76,7 +83,8 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     """Read one raw table (``loans``, ``repayments`` or ``repayment_batches``) from ``path``."""
     schema = TABLE_SCHEMAS[name]
     if fmt == "csv":
-        df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        df = spark.read.options(**CSV_OPTIONS).csv(path)
+        df = df.select([F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in df.columns])
     else:
         df = spark.read.format(fmt).load(path)
     return bind_columns(df, schema, name)
