@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from loanbook.llm.common import kept, read_table
 
 #: Characters that a shard holds, at about; a longer text is a shard of its own.
-SHARD_CHARS = 1 << 24
+SHARD_CHARS = 1 << 23
 #: Bytes that end a piece of text, all turned into line feeds.
 ENDS = bytes(0x0A if chr(b) in ".,;:!?\x0b\x0c\r" else b for b in range(256))
 #: Characters of the corpus whose phrases are summed in one group, at about.
