@@ -8,7 +8,8 @@ One pass finds the contiguous stretch with the highest sum.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from bisect import bisect
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -28,11 +29,14 @@ UNSEEN = {"script", "style", "template", "noscript", "title", "textarea", "svg",
 #: Elements, and whole names in class, id or role, that hold what is not the article even when inside of it.
 ASIDES = {"nav", "footer", "aside", "form", "dialog", "menu"}
 ASIDE_NAMES = {
-    "ad", "ad-banner", "ad-container", "ad-slot", "ad-unit", "ad-wrapper", "ads", "adsbygoogle", "advert", "advertisement", "adverts",
-    "banner", "breadcrumb", "breadcrumbs", "comment", "comment-list", "comments", "comments-area", "cookie", "cookie-banner",
-    "cookie-consent", "cookie-notice", "cookies", "disqus", "disqus_thread", "main-menu", "main-nav", "menu", "nav", "navbar", "navigation",
-    "newsletter", "newsletter-signup", "notice", "promo", "related", "related-articles", "related-posts", "share", "share-buttons", "sharing",
-    "sidebar", "site-nav", "social", "social-links", "social-share", "sponsor", "sponsored", "subscribe", "widget",
+    "ad", "ads", "adsbygoogle", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "cookie",
+    "cookies", "disqus", "footer", "header", "masthead", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "promo", "promos",
+    "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "teaser", "teasers",
+}
+#: What such a name may be joined with and still says so: ``advert-box`` and ``site_notice``, but not ``market-share``.
+PLACES = {
+    "area", "articles", "bar", "block", "bottom", "box", "buttons", "consent", "container", "global", "inner", "left", "links", "list", "main",
+    "outer", "page", "panel", "posts", "right", "section", "signup", "site", "slot", "thread", "top", "unit", "widget", "wrap", "wrapper",
 }
 #: An element with at least this share of the article's words holds the article and is not set aside.
 HOLDS_ARTICLE = 0.8
@@ -57,9 +61,10 @@ KEEPS_PARAGRAPH = {"table", "td", "th", "caption", "button", "object"}
 #: What can stand in a head; anything else ends it.
 IN_HEAD = {"base", "link", "meta", "noframes"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+#: A tag that is not closed ends before the next one, so no page is searched to its end from every tag.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>|<(script|style|template|noscript|title|textarea|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|[^<]+|<",
+    r"<!--.*?(?:-->|\Z)|<svg\b[^<>]*+(?<=/)>|<(script|style|template|noscript|title|textarea|svg|iframe)\b[^<>]*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>\"']|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^<>]*+>|[^<]+|<",
     re.S | re.I,
 )
 NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -75,8 +80,14 @@ class Part:
     end: int = -1
 
 
-def parts_set_aside(parts: list[Part], words: list[int], page_words: list[int]) -> list[Part]:
-    """The parts that hold something else than the article.
+def says_aside(name: str) -> bool:
+    """Whether a class, id or role names something that is not the article."""
+    words = re.split("[-_]+", name)
+    return any(w in ASIDE_NAMES for w in words) and all(w in ASIDE_NAMES or w in PLACES for w in words if w)
+
+
+def parts_set_aside(parts: list[Part], words: list[int], page_words: list[int]) -> tuple[list[Part], Part | None]:
+    """The parts that hold something else than the article, and the one that is marked as the article.
 
     ``words`` counts each token's words outside of links, and ``page_words`` those that are
     not in navigation, footers and the like either.  The article is the innermost ``article``
@@ -89,7 +100,7 @@ def parts_set_aside(parts: list[Part], words: list[int], page_words: list[int])
 
     marks = [p for p in parts if p.name in ("article", "main") and not p.named]
     marks = [p for p in marks if size(p, page_before)] or [p for p in marks if size(p, all_before) > page_before[-1]]
-    begin, end, before = 0, len(words), page_before
+    begin, end, before, article = 0, len(words), page_before, None
     if marks:
         most = max(size(p, all_before) for p in marks)
         article = min((p for p in marks if 2 * size(p, all_before) >= most), key=lambda p: size(p, all_before))
@@ -99,18 +110,21 @@ def parts_set_aside(parts: list[Part], words: list[int], page_words: list[int])
         p for p in parts
         if p.name in UNSEEN
         or p.name not in ("article", "main") and before[max(begin, min(end, p.end))] - before[min(end, max(begin, p.begin))] < least
-    ]
+    ], article
 
 
 def tokens(html: str) -> list[tuple[str, str, bool]]:
     """The page as (kind, text, whether set aside): tags by name (``p``, ``/p``, ``br``), text with kind ``""``.
 
+    Text outside of the part that a page marks as its article has the kind ``"^"``.
+
     Elements whose end tag is left out end where HTML says so.
     """
     out: list[tuple[str, str]] = []
     words: list[int] = []
     page_words: list[int] = []
     stack: list[tuple[str, Part | None]] = []
+    places: dict[str, list[int]] = defaultdict(list)  # where in the stack each name is open
     parts: list[Part] = []
     unseen = apart = 0
     linked = False
@@ -119,20 +133,19 @@ def tokens(html: str) -> list[tuple[str, str, bool]]:
         nonlocal unseen, apart
         while len(stack) > depth:
             name, part = stack.pop()
+            places[name].pop()
             unseen -= name in UNSEEN
             apart -= name in ASIDES and name != "form"
             if part:
                 part.end = len(out)
 
     def end_implied(ended: set[str], bounds: set[str]) -> None:
-        depth = None
-        for i in range(len(stack) - 1, -1, -1):
-            if stack[i][0] in ended:
-                depth = i
-            elif stack[i][0] in bounds:
-                break
-        if depth is not None:
-            close(depth)
+        """Closes the outermost element of ``ended`` that lies within all others of ``bounds``."""
+        if found := [places[n] for n in ended if places[n]]:
+            bound = max((places[n][-1] for n in bounds if places[n]), default=-1)
+            inner = [p[bisect(p, bound)] for p in found if p[-1] > bound]
+            if inner:
+                close(min(inner))
 
     def add(kind: str, text: str) -> None:
         n = len(text.split()) if text and not linked and not unseen else 0
@@ -153,9 +166,8 @@ def tokens(html: str) -> list[tuple[str, str, bool]]:
         if name == "a" or name in BLOCKS:
             linked = name == "a" and not m[2]
         if m[2]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
-            if depth is not None:
-                close(depth)
+            if places[name]:
+                close(places[name][-1])
             add("/" + name, "")
             continue
         if unseen and name not in IN_HEAD:
@@ -165,46 +177,55 @@ def tokens(html: str) -> list[tuple[str, str, bool]]:
         if name in ENDS_PARAGRAPH:
             end_implied({"p"}, KEEPS_PARAGRAPH)
         if name not in EMPTY:
-            named = bool(m[4]) and any(n in ASIDE_NAMES for a in NAMES.findall(m[4]) for n in "".join(a).lower().split())
+            named = bool(m[4]) and any(says_aside(n) for a in NAMES.findall(m[4]) for n in "".join(a).lower().split())
             part = None
             if name in ASIDES or name in UNSEEN or name in ("article", "main") or named and name not in ("html", "body"):
                 part = Part(name, named, len(out))
                 parts.append(part)
+            places[name].append(len(stack))
             stack.append((name, part))
             unseen += name in UNSEEN
             apart += name in ASIDES and name != "form"
         add(name, "")
     close(0)
     changes = [0] * (len(out) + 1)
-    for part in parts_set_aside(parts, words, page_words):
+    aside, article = parts_set_aside(parts, words, page_words)
+    for part in aside:
         changes[part.begin] += 1
         changes[part.end] -= 1
-    return [(kind, text, depth > 0) for (kind, text), depth in zip(out, accumulate(changes))]
+    first, last = (article.begin, article.end) if article else (0, len(out))
+    return [
+        (kind or ("" if first <= i < last else "^"), text, depth > 0) for i, ((kind, text), depth) in enumerate(zip(out, accumulate(changes)))
+    ]
 
 
-def key(kind: str, aside: bool) -> str:
-    return kind + ("!" if aside else "")
+#: Labelled pages may never show a list or a link in an article, so no tag of those counts more than this against a stretch.
+LIMITS = dict.fromkeys(("article", "aside", "body", "footer", "form", "header", "html", "main", "nav"), 16.0) | {"a": 2.0, "div": 3.0, "section": 3.0}
+LIMIT = 1.0
 
 
 class Scores:
-    """Points of a word and of each kind of tag; those in parts set aside are kinds of their own."""
+    """Points of a word (``""``, and ``"^"`` outside of a marked article) and of each kind of tag."""
 
     def __init__(self, inside: Counter, outside: Counter):
+        inside = inside + Counter({"^": inside[""]})
         kinds = set(inside) | set(outside)
         total_in, total_out = sum(inside.values()) + len(kinds), sum(outside.values()) + len(kinds)
         odds = {k: float(np.log((inside[k] + 1) / total_in) - np.log((outside[k] + 1) / total_out)) for k in kinds}
         # Words never count against a stretch and tags never for it.
-        self.points = {k: max(o, 0.01) if k in ("", "!") else min(o, -0.01) for k, o in odds.items()}
-        self.points.setdefault("", 1.0)
-        self.points.setdefault("!", 0.01)
-        self.points["unknown"] = -0.5
+        self.points = {k: max(-LIMITS.get(k.lstrip("/"), LIMIT), min(o, -0.01)) for k, o in odds.items() if k not in ("", "^")}
+        self.points |= {"": max(odds.get("", 1.0), 1.0), "^": 0.01}
+
+    def of(self, kind: str) -> float:
+        """Tags that no labelled page has count in full if they divide a page, and a little if not."""
+        return self.points.get(kind, -LIMITS.get(kind.lstrip("/"), 0.5))
 
     def best_stretch(self, page: list[tuple[str, str, bool]]) -> tuple[int, int]:
-        """Begin and end (exclusive) of the contiguous tokens with the highest sum."""
+        """Begin and end (exclusive) of the contiguous tokens with the highest sum; what is set aside counts for nothing."""
         best, span, total, begin = 0.0, (0, 0), 0.0, 0
         for i, (kind, text, aside) in enumerate(page):
-            each = self.points.get(key(kind, aside), self.points["unknown"])
-            total += each * (len(text.split()) if not kind else 1)
+            if not aside:
+                total += self.of(kind) * (len(text.split()) if kind in ("", "^") else 1)
             if total <= 0:
                 total, begin = 0.0, i + 1
             elif total > best:
@@ -223,21 +244,27 @@ def article_text(html: str | None, scores: Scores) -> str:
             now = []
         elif kind == "br":
             now.append(" ")
-        elif not kind and not aside:
+        elif kind in ("", "^") and not aside:
             now.append(text)
     blocks.append("".join(now))
     return "\n".join(line for block in blocks if (line := " ".join(block.split())))
 
 
 def count_tokens(html: str) -> tuple[Counter, Counter]:
-    """Tokens within and outside the article of a page that marks one; both empty if it does not."""
+    """Tokens within and outside the article of a page that marks one; both empty if it does not.
+
+    Outside, menus, adverts and the like count as what they are made of, whatever their names.
+    """
     page = tokens(html)
     kinds = [k for k, _, _ in page]
     inside, outside = Counter(), Counter()
     if "article" in kinds and "/article" in kinds:
         first, last = kinds.index("article"), len(kinds) - 1 - kinds[::-1].index("/article")
         for i, (kind, text, aside) in enumerate(page):
-            (inside if first < i < last and not aside else outside)[key(kind, aside)] += 1 if kind else len(text.split())
+            within = first < i < last
+            if not (within and aside):
+                kind = kind.lstrip("^")
+                (inside if within else outside)[kind] += 1 if kind else len(text.split())
     return inside, outside
 
 
@@ -257,8 +284,9 @@ def learn_scores(pages: DataFrame, most_pages: int = TRAINING_PAGES) -> Scores:
     marked = pages.where("html IS NOT NULL").select("page_id", "html")
     share = min(1.0, most_pages / max(1, marked.count()))
     drawn = marked.where(F.pmod(F.xxhash64(F.lit(8), "page_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    counts = drawn.select("html").mapInPandas(run, "kind string, inside bigint, outside bigint").groupBy("kind")
-    rows = counts.agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside")).orderBy(F.desc("inside"), "kind").limit(1000).collect()
+    counts = drawn.select("html").mapInPandas(run, "kind string, inside bigint, outside bigint")
+    known = counts.where(F.regexp_replace("kind", "^/", "").isin("", "br", "b", "i", "em", "strong", "span", "img", *LIMITS, *BLOCKS))
+    rows = known.groupBy("kind").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside")).collect()  # a row for each kind
     return Scores(Counter({r["kind"]: r["inside"] for r in rows}), Counter({r["kind"]: r["outside"] for r in rows}))
 
 
