@@ -3,8 +3,10 @@
 A candidate is an unbroken run of characters that credentials are made of.  The network
 reads its characters and those around it.  It is trained on findings labelled by the
 patterns in a bounded sample of the documents and on credentials made up in the formats
-of common services.  Held-out findings calibrate its scores and set the limit: the
-highest that still finds the wanted share of them.
+of common services.  Of the other candidates only those that are plainly words, numbers or
+paths are shown to it as harmless, since any other may be a credential that no pattern
+knows.  Held-out findings calibrate its scores and set the limits, one for short and one
+for long candidates: the highest that still find the wanted share of them.
 """
 
 from __future__ import annotations
@@ -86,6 +88,11 @@ def scan(text: str | None) -> tuple[list[tuple[int, int, int]], list[tuple[int,
     return found, rest
 
 
+def plainly_harmless(value: str) -> bool:
+    """Whether a candidate consists of words and numbers: letters and digits don't touch, and capitals begin words or fill them."""
+    return not re.search(r"[A-Za-z][0-9]|[0-9][A-Za-z]", value) and 5 * len(re.findall(r"[a-z][A-Z]", value)) <= len(value)
+
+
 def windows(text: str, start: int, end: int) -> list[np.ndarray]:
     """Character codes of each piece of a candidate with its surroundings; codes within the candidate are raised by 128."""
     out = []
@@ -124,10 +131,11 @@ class CharacterNetwork:
     bias: np.ndarray
     out: np.ndarray
     out_bias: float
-    #: The calibrated chance is sigmoid(slope * score + shift); a finding has at least ``limit``.
+    #: The calibrated chance is sigmoid(slope * score + shift); a finding has at least ``limit``, or ``short_limit`` if under ``LONG`` characters.
     slope: float = 1.0
     shift: float = 0.0
     limit: float = 0.5
+    short_limit: float = 0.5
 
     @classmethod
     def fresh(cls, rng: np.random.Generator, size: int = 8, width: int = WIDTH, filters: int = 24) -> CharacterNetwork:
@@ -185,7 +193,7 @@ class CharacterNetwork:
         self.out_bias = float(weights[4][0])
 
     def calibrate(self, codes: np.ndarray, secret: np.ndarray, least_recall: float) -> None:
-        """Fits the chances to held-out findings and sets the highest limit that keeps ``least_recall`` of the secrets."""
+        """Fits the chances to held-out findings and sets the highest limits that keep ``least_recall`` of the secrets of either length."""
         score = self.scores(codes).astype(float)
         spread = score.std() + 1e-9
         x, params = np.stack([score / spread, np.ones_like(score)], axis=1), np.zeros(2)
@@ -196,8 +204,10 @@ class CharacterNetwork:
             bend = (x * (chance * (1 - chance))[:, None]).T @ x + 1e-6 * np.eye(2)
             params -= np.linalg.solve(bend, x.T @ (chance - wanted) + 1e-6 * params)
         self.slope, self.shift = float(params[0] / spread), float(params[1])
-        if secret.any():
-            self.limit = float(np.quantile(self.chances(codes)[secret], 1 - least_recall, method="lower"))
+        chances, short = self.chances(codes), (codes >= 128).sum(axis=1) < LONG
+        for name, known in (("limit", secret & ~short), ("short_limit", secret & short)):
+            if known.any():
+                setattr(self, name, float(np.quantile(chances[known], 1 - least_recall, method="lower")))
 
 
 # ---------------------------------------------------------------- training
@@ -231,6 +241,7 @@ def made_up_findings(rng: np.random.Generator, n: int) -> list[tuple[str, bool]]
         lambda: (word() + word() + word() + word()).upper() + ".",
         lambda: word() + "." + text(digits, 2) + "@" + word() + "." + word() + ".com",
         lambda: word() + "".join(word().title() for _ in range(4)),
+        lambda: word() + word() + text(digits, int(rng.integers(1, 4))) + word() + word(),
         lambda: "_".join(word() for _ in range(4)),
         lambda: "-".join(word() for _ in range(4)),
         lambda: f"20{rng.integers(10, 30)}-{rng.integers(10, 13)}-{rng.integers(10, 29)}-{rng.integers(10, 24)}.{rng.integers(10, 60)}",
@@ -272,15 +283,15 @@ def made_up_passwords(rng: np.random.Generator, befores: list[str]) -> list[tupl
         secret = kind < 2
         name, joint = str(rng.choice(other if kind == 2 else telling)), str(rng.choice(joints))
         name = (name, name.upper(), name.title())[rng.integers(0, 3)]
-        value = password() if kind < 3 else word(8)
+        value = password() if kind < 3 else (word(8), word(8).upper())[rng.integers(0, 2)]
         begin = before + name + (" " if kind == 3 else joint)
-        text = begin + value + joint.strip(" =:")[-1:] + " " + word(8) + " " + word(3)
+        text = begin + value + joint.strip(" =:")[-1:] + " " + (word(8), word(8).upper())[rng.integers(0, 2)] + " " + word(3)
         out += [(text, a, b, bool(secret and a <= len(begin) < b)) for a, b in candidate_runs(text) if a >= len(before)]
     return out
 
 
 def labelled_findings(docs: DataFrame, most_documents: int, most_findings: int) -> pd.DataFrame:
-    """Text around findings by pattern and around other candidates of an even sample of documents, with ``start``, ``end``, ``secret``.
+    """Text around findings by pattern and around plainly harmless candidates of an even sample of documents, with ``start``, ``end``, ``secret``.
 
     At most ``most_findings`` are drawn, and as many long and short harmless candidates each, so that however many there are of one kind,
     the others are not left out.
@@ -293,7 +304,7 @@ def labelled_findings(docs: DataFrame, most_documents: int, most_findings: int)
             rows = []
             for text in batch["text"]:
                 found, rest = scan(text)
-                for a, b, secret in [(a, b, True) for a, _, b in found] + [(a, b, False) for a, b in rest]:
+                for a, b, secret in [(a, b, True) for a, _, b in found] + [(a, b, False) for a, b in rest if plainly_harmless(text[a:b])]:
                     end, begin = min(b, a + 4 * PIECE), max(0, a - BEFORE)
                     rows.append((text[begin : end + BEHIND], a - begin, end - begin, secret))
             yield pd.DataFrame(rows, columns=["around", "start", "end", "secret"])
@@ -364,9 +375,12 @@ def find_secrets(docs: DataFrame, network: CharacterNetwork) -> DataFrame:
                 short[0].append(short_windows(text, spans[:, 1], spans[:, 2]))
                 short[1].append(spans)
         chosen = set()
-        for codes, owners in ((np.array(long[0]), np.array(long[1])), map(np.concatenate, short) if short[0] else ([], [])):
+        parts = [(np.array(long[0]), np.array(long[1]), network.limit)]
+        if short[0]:
+            parts.append((*map(np.concatenate, short), network.short_limit))
+        for codes, owners, limit in parts:
             if len(codes):
-                chosen.update(map(tuple, owners[network.chances(codes) >= network.limit].tolist()))
+                chosen.update(map(tuple, owners[network.chances(codes) >= limit].tolist()))
         for i, a, b in chosen:
             found[i].append((a, 3, b))
         return pd.Series([[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in sorted(each)] for each in found], dtype=object)

@@ -1,5 +1,6 @@
 """Secrets: patterns against plain regular expressions, the network on credentials that it has not seen.  All credentials are made up."""
 
+import hashlib
 import re
 
 import numpy as np
@@ -73,3 +74,39 @@ def test_long_candidates_are_read_to_the_end():
     text = "a" * 1000 + "!"
     pieces = secrets.windows(text, 0, 1000)
     assert pieces[-1][secrets.BEFORE + secrets.PIECE - 1 - (len(pieces) * 32 + 32 - 1000)] == ord("a") + 128
+
+
+@pytest.fixture(scope="module")
+def taught(spark):
+    """A corpus, made up for the test, in which most documents hold a bare token that no pattern knows."""
+    rng = np.random.default_rng(11)
+    words = ["mountain", "notebook", "GOVERNMENT", "understanding", "UNDCHPFCH", "www.example.com/about/people", "2024-05-17", "international"]
+    docs = [
+        (i, " ".join(rng.choice(words, 6)) + (f" ghp_{_token(rng)} " if i % 4 else " token = 'ab12cd34ef' ") + " ".join(rng.choice(words, 4)))
+        for i in range(2000)
+    ]
+    return secrets.train_network(spark.createDataFrame(docs, "doc_id bigint, text string"))
+
+
+def _token(rng) -> str:
+    return "".join(rng.choice(list("abcdefghijkmnopqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ0123456789"), 36))
+
+
+def test_common_tokens_are_not_learned_as_harmless(spark, taught):
+    rng = np.random.default_rng(12)
+    texts = [(i, f"mountain notebook ghp_{_token(rng)} understanding UNDCHPFCH GOVERNMENT") for i in range(500)]
+    found = secrets.find_secrets(spark.createDataFrame(texts, "doc_id bigint, text string"), taught).collect()
+    spans = [texts[r.doc_id][1][f.start : f.end] for r in found for f in r.findings]
+    assert sum(s.startswith("ghp_") for s in spans) > 450
+    assert sum(not s.startswith("ghp_") for s in spans) <= 5
+
+
+def test_counts_and_digest(spark, tmp_path):
+    """Texts made up for the test, with findings of each kind, and none."""
+    texts = ["x password: abcdefgh1 AKIA0123456789AB " + "0f" * 20, None, "", "é Token='12345678' secret = short", "AKIA" + "Z" * 12 + " " + "a" * 32]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    wanted = [((1, 1, 1), "assign:2:21,access:22:38,hex:39:79"), ((0, 0, 0), ""), ((0, 0, 0), ""), ((1, 0, 0), "assign:2:17"), ((0, 1, 1), "access:0:16,hex:17:49")]
+    for r in secrets.secret_findings(spark, str(tmp_path)).collect():
+        counts, spans = wanted[r["doc_id"]]
+        assert (r["n_assign"], r["n_access"], r["n_hex"]) == counts
+        assert r["base_sha256"] == hashlib.sha256(spans.encode()).hexdigest()
