@@ -15,6 +15,7 @@ import re
 from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -93,6 +94,12 @@ class WordTokenizer:
             self.words[raw] = known[found[0]] if len(found) == 1 else b"".join([known[part] for part in found])
 
 
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One for each worker process, which goes from task to task, so that words are learned once and not in every task."""
+    return WordTokenizer(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
     """Token ids of each document, ending in ``end_id`` and cut into pieces of at most ``size``.
 
@@ -103,7 +110,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKE
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path)
         for batch in batches:
             texts, ids = batch["text"].fillna("").to_numpy(), batch["doc_id"].astype("Int64").to_numpy()
             block = np.cumsum([len(t) for t in texts]) // BLOCK_CHARS
