@@ -20,6 +20,8 @@ MOST_EPOCHS = 3
 #: Ranges per source; keys are uniform, so each holds about this fraction of the source.
 RANGES = 4096
 RANGE_BITS = 51
+#: Up to so many sources, the plan goes to every task, and texts stay where they are; beyond, both are shuffled by source.
+SMALL_PLAN = 50_000
 
 
 def with_size_and_key(docs: DataFrame) -> DataFrame:
@@ -146,6 +148,8 @@ def mixed_documents(docs: DataFrame, weights: tuple = WEIGHTS, most_epochs: int
     """
     sized = with_size_and_key(docs.select("doc_id", "source", "text")).drop("text")
     plan = mixture_plan(kept(sized), weights, most_epochs)
+    if plan.count() <= SMALL_PLAN:
+        plan = F.broadcast(plan)
     # The columns travel in one, where their names cannot clash with those of the plan.
     rows = with_size_and_key(docs.select(F.struct("*").alias("row"), "doc_id", "source", "text"))
     parts = rows.where("size > 0").join(plan, F.col("source").eqNullSafe(F.col("name")))

@@ -100,3 +100,11 @@ def test_plan_places_every_piece_once():
                 used[sequence + i // each] |= at
         assert seen == counts
         assert all(len(x) == max(x) + 1 for x in used.values())
+
+
+def test_mix_is_the_same_for_many_sources(spark, monkeypatch):
+    rows = [(i, f"{'word ' * (i % 7)}{i}", f"s{i % 5}" if i % 6 else None) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    few = sorted(r["doc_id"] for r in mixing.mixed_documents(docs).collect())
+    monkeypatch.setattr(mixing, "SMALL_PLAN", 0)
+    assert sorted(r["doc_id"] for r in mixing.mixed_documents(docs).collect()) == few
