@@ -75,6 +75,31 @@ def test_addresses(spark):
         assert r.verdict == (rules[rule] if rule else "block" if "casino" in host else "allow")
 
 
+def test_unwanted_addresses(spark):
+    fine = [
+        "http://downloads-mirror.org/", "http://roads-authority.org/x", "https://race-tracks.org", "http://antispam.org/", "http://a.org/poker",
+        "http://adoubleclick.net/", "http://a.org?u=http://ads.b.org/", "http://", "ads.b.org", "http://a.org/my-pagead/x",
+    ]
+    bad = [
+        "http://ads.b.org", "http://x:pw@ADS.b.org:8080/", "http://doubleclick.net./", "http://a.b.doubleclick.net/x?y", "http://best-casino-bets.org",
+        "http://a.org//pagead/x", "http://a.org/%70agead/x", "http://x.casinos.org/é", "http://%61ds.b.org/",
+    ]
+    table = spark.createDataFrame(list(enumerate(fine + bad)), "page_id bigint, url string")
+    verdicts = {r.page_id: r.verdict for r in url_filter.judged(table, rules={}).collect()}
+    assert {url: verdicts[i] for i, url in enumerate(fine + bad)} == dict.fromkeys(fine, "allow") | dict.fromkeys(bad, "block")
+
+
+def test_thousands_of_globs_in_one_automaton():
+    rng = random.Random(9)
+    parts = ["a", "b", "é", "-", ".", "/", "*", "**", "^", "ab"]
+    globs = ["".join(rng.choices(parts, k=rng.randint(0, 7))) for _ in range(3000)]
+    addresses = ["".join(rng.choices("abé-./_%", k=rng.randint(0, 12))) for _ in range(150)]
+    meaning = {"**": "(?s:.*)", "*": "[^/]*", "^": "[^a-zA-Z0-9_%\x80-\U0010ffff]"}
+    wanted = [re.compile("".join(meaning.get(t) or re.escape(t) for t in re.findall(r"\*\*|.", g))) for g in globs]
+    found = url_filter.GlobSet(globs).match([a.encode() for a in addresses])
+    assert found.tolist() == [[bool(w.fullmatch(a)) for w in wanted] for a in addresses]
+
+
 def test_globs_over_several_words():
     rng = random.Random(9)
     globs = ["".join(rng.choice(["a", "b", "/", "*", "**"]) for _ in range(rng.randint(1, 7))) for _ in range(60)]
