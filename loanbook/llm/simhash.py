@@ -5,7 +5,7 @@ bounded sample then divides the fingerprints into shards by their Hamming distan
 to the vantage points.  By the triangle inequality only fingerprints within the
 linking distance of a boundary can have partners beyond it; these also visit the
 shards on the other side.  Each shard is searched by a vantage-point tree of its
-own.  The search is exact: the sample decides how even the shards are, not what is
+own; if it has many visitors, they come in groups, each to its own copy of the shard.  The search is exact: the sample decides how even the shards are, not what is
 found.  Links become groups by connected components, again as Spark joins.
 """
 
@@ -25,11 +25,13 @@ from loanbook.llm.components import components
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 SEED = 42
-#: Fingerprints that the shared tree is grown on, at most about; documented bound of what the driver holds.
-TREE_SAMPLE = 50_000
 #: Aimed-at fingerprints per shard, and most shards.
 SHARD_ROWS = 5_000
-MOST_SHARDS = 2_048
+MOST_SHARDS = 8_192
+#: Fingerprints per shard that the shared tree is grown on; at most about a million are held by the driver, 8 MB.
+SAMPLE_PER_SHARD = 128
+#: Aimed-at visitors that a shard is searched with at once.
+GROUP_VISITORS = 20_000
 #: Pairs compared at once, and the size below which splitting further doesn't pay.
 BLOCK_PAIRS = 1 << 20
 SMALL = 256
@@ -152,14 +154,14 @@ class Links:
                 self.root = shorter
 
 
-def link_near(bits: np.ndarray, home: np.ndarray, reach: int) -> np.ndarray:
+def link_near(bits: np.ndarray, home: np.ndarray, reach: int, within: bool = True) -> np.ndarray:
     """For each fingerprint the smallest index it is linked to, directly or over others.
 
-    Compares those at home in the shard with each other and with the visitors.
+    Compares those at home in the shard with the visitors and, if ``within``, with each other.
     """
     found, rng = Links(len(bits)), np.random.default_rng(SEED)
     own, visit = np.flatnonzero(home), np.flatnonzero(~home)
-    todo = [(own, own), (own, visit)]
+    todo = [(own, own), (own, visit)] if within else [(own, visit)]
     while todo:
         a, b = todo.pop()
         if not len(a) or not len(b):
@@ -193,26 +195,36 @@ def near_links(bits: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     listed, but the links join exactly the same groups.
     """
     total = bits.count()
-    share = min(1.0, TREE_SAMPLE / max(total, 1))
+    shards = min(MOST_SHARDS, -(-total // SHARD_ROWS))
+    share = min(1.0, SAMPLE_PER_SHARD * shards / max(total, 1))
     # Hashes of the fingerprints are uniform, so a threshold draws the same even sample in each run.
     drawn = F.pmod(F.xxhash64(F.lit(SEED), "bits"), F.lit(1 << 30)) < int(share * (1 << 30))
     sample = bits.where(drawn).toPandas()["bits"].to_numpy(np.int64)
-    tree = ShardTree(np.sort(sample).view(np.uint64), min(MOST_SHARDS, -(-total // SHARD_ROWS)))
+    tree = ShardTree(np.sort(sample).view(np.uint64), shards)
+    _, visited, homes = tree.place(sample.view(np.uint64), max_bits)
+    visitors = np.bincount(visited[homes == 0], minlength=tree.shards) / share if len(sample) else np.zeros(tree.shards)
+    groups = np.maximum(1, np.ceil(visitors / GROUP_VISITORS)).astype(np.int64)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             own = batch["bits"].to_numpy(np.int64)
             rows, shards, homes = tree.place(own.view(np.uint64), max_bits)
-            yield pd.DataFrame({"shard": shards, "bits": own[rows], "home": homes.astype(bool)})
+            # Those at home go to every group of their shard, visitors to one.
+            times = np.where(homes, groups[shards], 1)
+            at = np.repeat(np.arange(len(rows)), times)
+            copy = np.arange(len(at)) - np.repeat(np.cumsum(times) - times, times)
+            rows, shards, homes = rows[at], shards[at], homes[at].astype(bool)
+            group = np.where(homes, copy, own[rows] % groups[shards])
+            yield pd.DataFrame({"shard": shards, "group": group, "bits": own[rows], "home": homes})
 
     def search(part: pd.DataFrame) -> pd.DataFrame:
         own = part["bits"].to_numpy(np.int64)
-        root = link_near(own.view(np.uint64), part["home"].to_numpy(bool), max_bits)
+        root = link_near(own.view(np.uint64), part["home"].to_numpy(bool), max_bits, within=part["group"].iloc[0] == 0)
         linked = np.flatnonzero(root != np.arange(len(root)))
         return pd.DataFrame({"a": own[linked], "b": own[root[linked]]})
 
-    placed = bits.select("bits").mapInPandas(place, "shard bigint, bits bigint, home boolean")
-    return placed.groupBy("shard").applyInPandas(search, "a bigint, b bigint")
+    placed = bits.select("bits").mapInPandas(place, "shard bigint, group bigint, bits bigint, home boolean")
+    return placed.groupBy("shard", "group").applyInPandas(search, "a bigint, b bigint")
 
 
 # ---------------------------------------------------------------- near duplicates

@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 import xxhash
 
 from loanbook.llm import simhash
@@ -60,9 +61,11 @@ def test_near_groups(spark):
     assert got == {i: (f"{p:016x}", label[i]) for i, p in enumerate(prints)}
 
 
-def test_links_over_many_shards(spark, monkeypatch):
+@pytest.mark.parametrize("visitors", [20_000, 15])
+def test_links_over_many_shards(spark, monkeypatch, visitors):
     monkeypatch.setattr(simhash, "SHARD_ROWS", 20)
     monkeypatch.setattr(simhash, "SMALL", 8)
+    monkeypatch.setattr(simhash, "GROUP_VISITORS", visitors)
     rng = np.random.default_rng(3)
     middles = rng.integers(0, 2**64, 40, np.uint64)
     flips = np.array([np.bitwise_or.reduce(np.uint64(1) << rng.integers(0, 64, k).astype(np.uint64)) for k in rng.integers(1, 4, 600)])
