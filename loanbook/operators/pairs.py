@@ -15,7 +15,8 @@ with all of its customer's payments (a many-to-many join).  Two forms exist:
   its customer's distinct payment days rather than payments.
 
 Both merge two shuffled sides, however small one is: a join that broadcasts a side forms
-all pairs in the few tasks that read the other one.
+all pairs in the few tasks that read the other one.  Loans without a customer pair with
+nothing, so they bypass the join, where they would all meet in one task.
 """
 
 from __future__ import annotations
@@ -45,7 +46,8 @@ def pair_by_customer(loans: DataFrame, repayments: DataFrame) -> DataFrame:
     rep = repayments.where(F.col("customer_id").isNotNull())
     matched = loans.join(rep.hint("merge"), "customer_id", "inner")
     paying = rep.select("customer_id").distinct()
-    unmatched = loans.join(paying, "customer_id", "left_anti")
+    unmatched = loans.where(F.col("customer_id").isNotNull()).join(paying, "customer_id", "left_anti")
+    unmatched = unmatched.unionByName(loans.where(F.col("customer_id").isNull()))
     return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
@@ -102,8 +104,9 @@ def weighted_pairs(loans: DataFrame, repayments: DataFrame) -> DataFrame:
     ``payment_category``.  A loan without repayments has ``w = 1`` and NULL
     payment columns, exactly like its single pair.
     """
-    days = repayment_days(repayments)
-    joined = loans.select(*_LOAN_KEYS).join(days.hint("merge"), "customer_id", "left")
+    days, loans = repayment_days(repayments), loans.select(*_LOAN_KEYS)
+    joined = loans.where(F.col("customer_id").isNotNull()).join(days.hint("merge"), "customer_id", "left")
+    joined = joined.unionByName(loans.where(F.col("customer_id").isNull()), allowMissingColumns=True)
     joined = joined.withColumns({
         "w": F.coalesce(F.col("n"), F.lit(1)).cast("bigint"),
         "days_to_repay": F.datediff(F.col("pay_date"), F.col("disb_date")),
