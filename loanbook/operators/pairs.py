@@ -116,6 +116,19 @@ def weighted_pairs(loans: DataFrame, repayments: DataFrame) -> DataFrame:
     return with_bands(joined)
 
 
+#: What the analyses over all customers tell pairs apart by.
+TERMS = ["tenure", "loan_amount", "loan_fee", "repayment_type", "days_to_repay", "days_to_due"]
+
+
+def pair_totals(weighted: DataFrame) -> DataFrame:
+    """Weighted pairs added up over customers and days: one row for each combination of ``TERMS``.
+
+    Products, principals and day counts recur, so this is far smaller than the pairs, and
+    analyses that don't ask for the customer find the same in it.
+    """
+    return with_bands(weighted.groupBy(*TERMS).agg(F.sum("w").alias("w"), F.sum("amount_sum").alias("amount_sum")))
+
+
 def with_apr(pairs: DataFrame, year_days: int = 365) -> DataFrame:
     """Days actually held, effective annual rate and daily fee per pair.
 

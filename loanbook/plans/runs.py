@@ -193,6 +193,9 @@ PAIR_TABLES = {
     "expected_vs_actual_days": PA.expected_vs_actual_days,
 }
 
+#: Pair tables that count customers.
+CUSTOMER_TABLES = {"product_repeat_borrowers"}
+
 DISTRIBUTION_TABLES = {
     "days_to_repay_histogram": D.days_to_repay_histogram,
     "early_days_histogram": D.early_days_histogram,
@@ -216,7 +219,7 @@ def run_portfolio(
     """The whole analysis run, writing every table under ``out``.
 
     Cleans both inputs (a bad loan date, tenure or booking month fails the run)
-    and stores them, forms the weighted pairs once and stores them, writes every
+    and stores them, forms the weighted pairs once and stores them and their totals, writes every
     loan, pair and distribution table, appends the four section reports and
     finally writes the portfolio report, replacing the report.  Returns the
     finished report.
@@ -227,13 +230,16 @@ def run_portfolio(
     store.write_table(C.clean_repayments(raw_repayments), os.path.join(out, "clean", "repayments"))
     loans = store.read_table(spark, os.path.join(out, "clean", "loans"))
     reps = store.read_table(spark, os.path.join(out, "clean", "repayments"))
-    store.write_table(P.weighted_pairs(loans, reps), os.path.join(out, "clean", "weighted_pairs"))
-    wp = store.read_table(spark, os.path.join(out, "clean", "weighted_pairs"))
+    pairs_path, totals_path = (os.path.join(out, "clean", name) for name in ("weighted_pairs", "pair_totals"))
+    store.write_table(P.weighted_pairs(loans, reps).select("customer_id", *P.TERMS, "w", "amount_sum"), pairs_path)
+    by_customer = store.read_table(spark, pairs_path)
+    store.write_table(P.pair_totals(by_customer), totals_path)
+    wp = store.read_table(spark, totals_path)
 
     for name, build in LOAN_TABLES.items():
         store.write_table(build(loans, raw_repayments, wp), os.path.join(tables, name))
     for name, build in {**PAIR_TABLES, **DISTRIBUTION_TABLES}.items():
-        store.write_table(build(wp), os.path.join(tables, name))
+        store.write_table(build(by_customer if name in CUSTOMER_TABLES else wp), os.path.join(tables, name))
     for report, build in SECTION_REPORTS.items():
         store.write_report(build(wp), report_path, report, mode="append")
     store.write_report(REP.portfolio_report(loans, raw_repayments, wp, as_of), report_path, "portfolio", mode="replace")
