@@ -84,9 +84,12 @@ def open_named_table(spark: SparkSession, database: str, name: str) -> DataFrame
     return spark.table(f"`{database}`.`{name}`")
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Store ``df`` as CSV files with a header line, NULL as an empty field, replacing earlier contents."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, rows: int = 1_000_000) -> None:
+    """Store ``df`` as CSV files with a header line, NULL as an empty field, replacing earlier contents.
+
+    Text may hold line breaks, so a file can only be read whole, by one task: none has more than ``rows`` rows.
+    """
+    df.write.mode("overwrite").options(**CSV_OPTIONS).option("maxRecordsPerFile", rows).csv(path)
 
 
 REPORT_COLUMNS = ["section", "segment", "metric", "value"]
