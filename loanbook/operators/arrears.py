@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions import expressions as X
+from loanbook.sources.tables import deal_out
 
 #: Bands in order, with the days overdue that must be exceeded for each but the first.
 BANDS = ["Not overdue", "1-30", "31-60", "61-90", "Over 90"]
@@ -34,9 +35,11 @@ def stretches(accounts: DataFrame, payments: DataFrame) -> DataFrame:
 
     The last stretch of a loan has no ``until``.  A balance of 0 or less is in band ``Paid`` with 0 cents.
     """
+    # All that follows is per loan, so rows move once.
+    accounts, payments = deal_out(accounts, payments.where("loan_id IS NOT NULL"), by=["loan_id"])
     opened = _month(F.col("disbursed_on"))
     loans = accounts.select("loan_id", "due_on", opened.alias("opened"), (F.col("principal_cents") + F.col("fee_cents")).alias("owed"))
-    paid = payments.where("loan_id IS NOT NULL").groupBy("loan_id", _month(F.col("paid_on")).alias("month")).agg(F.sum("amount_cents").alias("cents"))
+    paid = payments.groupBy("loan_id", _month(F.col("paid_on")).alias("month")).agg(F.sum("amount_cents").alias("cents"))
     # Payments from before the loan's first month-end count at it.
     changes = loans.join(paid, "loan_id").select("loan_id", "due_on", F.greatest("month", "opened").alias("first"), (-F.col("cents")).alias("change"))
     changes = changes.unionByName(loans.select("loan_id", "due_on", F.col("opened").alias("first"), F.col("owed").alias("change")))
