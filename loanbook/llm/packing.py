@@ -22,7 +22,7 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from loanbook.llm.common import kept, read_table
 
@@ -30,7 +30,7 @@ SEQUENCE_TOKENS = 2048
 END_ID = 0
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Words whose ids a task remembers at most, before it begins anew, and characters encoded at once.
-KNOWN_WORDS = 800_000
+KNOWN_WORDS = 1_200_000
 BLOCK_CHARS = 1 << 20
 #: Ranges that the pieces of one length are numbered in.
 RANGES = 1024
@@ -47,17 +47,23 @@ class WordTokenizer:
     go through it as they are.
     """
 
-    PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+    PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+|\n")
     STOP = re.compile(rb"[.,](?<=[a-z][.,])(?!\S)")
     PLAIN = regex.compile(r"(?!.*<\|)[!-~\xA1-\u012F\u0131-\u017E\u2010-\u2027\u20AC]*+")
+    #: Stands between words in a row of ids; no id has these bytes.
+    BREAK = b"\xff" * 4
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        # Parts are normalised and split already, so they need no more than the vocabulary.
+        self.part_tokenizer = Tokenizer(self.tokenizer.model)
+        self.part_tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.words: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {}
 
     @classmethod
     def _words(cls, text: bytes) -> list[bytes]:
@@ -68,30 +74,38 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers."""
-        split = [self._words(t.encode("utf-8", "replace")) for t in texts]
         if len(self.words) > KNOWN_WORDS:
-            self.words, self.parts = {}, {}
-        self._learn(set().union(*split) - self.words.keys())
-        return [b"".join(map(self.words.__getitem__, found)) for found in split]
+            self.words = {}
+        split = [self._words(t.encode("utf-8", "replace")) for t in texts]
+        found = [list(map(self.words.get, words)) for words in split]
+        gaps = [[at for at, ids in enumerate(row) if ids is None] if None in row else [] for row in found]
+        self._learn({words[at] for words, missing in zip(split, gaps) for at in missing})
+        for words, row, missing in zip(split, found, gaps):
+            for at in missing:
+                row[at] = self.words[words[at]]
+        return [b"".join(row) for row in found]
 
     def _learn(self, words: set[bytes]) -> None:
-        parts = {}
+        single, mixed = [], []
         for raw in words:
             if raw.isalpha() and raw.islower():  # of bytes: ASCII letters only, so it is one part
-                parts[raw] = [raw.decode()]
-                continue
-            word = raw.decode()
-            if self.PLAIN.fullmatch(word):
-                parts[raw] = self.PARTS.findall(word.lower())
+                single.append(raw)
+            elif self.PLAIN.fullmatch(word := raw.decode()):
+                mixed.append(word)
             else:
                 self.words[raw] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        new = list({part for found in parts.values() for part in found} - self.parts.keys())
-        ids = np.array(self.tokenizer.encode(" ".join(new), add_special_tokens=False).ids, "<u4")
+        self._learn_parts(single)
+        # A part has the same ids within a word as by itself.
+        parts = [part.encode() for part in self.PARTS.findall("\n".join(mixed).lower())]
+        self._learn_parts(list(set(parts) - self.words.keys() - {b"\n"}))
+        ids = b"".join([self.BREAK if part == b"\n" else self.words[part] for part in parts])
+        self.words.update(zip([word.encode() for word in mixed], ids.split(self.BREAK)))
+
+    def _learn_parts(self, parts: list[bytes]) -> None:
+        text = b" ".join(parts).decode()
+        ids = np.array(self.part_tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
         joined, stops = ids.tobytes(), (4 * (np.flatnonzero(self.ends[ids.astype(int)]) + 1)).tolist()
-        known = self.parts
-        known.update(zip(new, (joined[a:b] for a, b in zip([0, *stops], stops)), strict=True))
-        for raw, found in parts.items():
-            self.words[raw] = known[found[0]] if len(found) == 1 else b"".join([known[part] for part in found])
+        self.words.update(zip(parts, (joined[a:b] for a, b in zip([0, *stops], stops)), strict=True))
 
 
 @cache

@@ -84,6 +84,15 @@ def test_packing(spark):
     assert len(sequences) <= total / 2048 * 1.1 + 1
 
 
+def test_plain_words_need_only_the_vocabulary():
+    path = packing.default_tokenizer()
+    text = "Loan's don't, 3.14 naïve (ÉTÉ) a_b end. it's,5€ end"
+    words = packing.WordTokenizer(path)
+    words.tokenizer = None  # normalising and splitting once more would take most of the time
+    ids = np.array(Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    assert words.encode([text, "", text]) == [ids, b"", ids]
+
+
 def test_plan_places_every_piece_once():
     rng = np.random.default_rng(6)
     for _ in range(50):
