@@ -12,6 +12,13 @@ def test_partitions_grow_with_rows(spark):
     assert deal_out(spark.range(1000), by=["id"], rows=10)[0].rdd.getNumPartitions() == 100
 
 
+def test_many_partitions_are_filled_in_two_steps(spark):
+    dealt = deal_out(spark.range(1000), by=["id"], rows=4)[0]
+    plan = dealt._jdf.queryExecution().executedPlan().toString()
+    assert "(_row" in plan and plan.count("REPARTITION_BY_NUM") == 2
+    assert dealt.rdd.getNumPartitions() == 250 and sorted(r.id for r in dealt.collect()) == list(range(1000))
+
+
 @pytest.mark.parametrize("build, kinds, first_sum", [
     (deliveries.consolidated_repayments, (RAW_REPAYMENTS, RAW_BATCHES), "partial_min(batch_id"),
     (deliveries.delivery_reconciliation, (RAW_REPAYMENTS, RAW_BATCHES), "partial_count(1"),
