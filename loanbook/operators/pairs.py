@@ -4,9 +4,8 @@ The only link between loans and repayments is ``customer_id``, so a loan pairs
 with all of its customer's payments (a many-to-many join).  Two forms exist:
 
 * :func:`pair_by_customer` materialises one row per pair.  It is an inner
-  equi-join plus the unmatched loans (a left anti join), rather than one left
-  outer join, so that adaptive execution may split a hot customer on *either*
-  side of the inner join (a left outer join can only split its left side).
+  equi-join plus the unmatched loans (a left anti join), so that the repayments
+  of a busy customer can be dealt out to several tasks, each with all the loans.
 * :func:`weighted_pairs` is what the aggregate analyses use.  Repayments are
   first reduced per (customer, payment day, type) with a map-side partial
   aggregate, and each joined row carries the number ``w`` of pairs it stands
@@ -37,6 +36,33 @@ PAIR_COLUMNS = [
 _LOAN_KEYS = ["customer_id", "disb_date", "tenure", "loan_amount", "loan_fee", "due_date"]
 
 
+#: A customer with more pairs is dealt out to several tasks.
+PAIRS_PER_PART = 5_000_000
+
+
+def busy_customers(loans: DataFrame, repayments: DataFrame, pairs: int = PAIRS_PER_PART) -> DataFrame:
+    """Customers with more than ``pairs`` pairs, and in how many ``parts`` of about that size their pairs fall."""
+    lent, paid = (t.groupBy("customer_id").agg(F.count(F.lit(1)).alias(n)) for t, n in ((loans, "lent"), (repayments, "paid")))
+    parts = F.ceil(F.col("lent").cast("double") * F.col("paid") / pairs)
+    return lent.join(paid, "customer_id").select("customer_id", parts.alias("parts")).where(F.col("parts") > 1)
+
+
+def deal_out_pairs(loans: DataFrame, repayments: DataFrame, pairs: int = PAIRS_PER_PART) -> tuple[DataFrame, DataFrame]:
+    """Both tables with a column ``part``, dealt out by customer and part; rows that pair have both in common.
+
+    Pairs are many more than the rows they come from.  Tasks sized by what they read, as adaptive
+    execution would make them, are too few and too uneven for that, so their number is fixed here.
+    """
+    busy = F.broadcast(busy_customers(loans, repayments, pairs))
+    part = F.when(F.col("parts").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(*repayments.columns), F.col("parts")))
+    repayments = repayments.join(busy, "customer_id", "left").withColumn("part", part).drop("parts")
+    every = F.sequence(F.lit(0).cast("bigint"), F.coalesce("parts", F.lit(1)) - 1)
+    loans = loans.join(busy, "customer_id", "left").withColumn("part", F.explode(every)).drop("parts")
+    spark = loans.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    return loans.repartition(tasks, "customer_id", "part"), repayments.repartition(tasks, "customer_id", "part")
+
+
 def pair_by_customer(loans: DataFrame, repayments: DataFrame) -> DataFrame:
     """One row per loan and repayment of an equal, non-NULL customer.
 
@@ -44,7 +70,8 @@ def pair_by_customer(loans: DataFrame, repayments: DataFrame) -> DataFrame:
     NULL repayment columns; repayments of customers without loans drop out.
     """
     rep = repayments.where(F.col("customer_id").isNotNull())
-    matched = loans.join(rep.hint("merge"), "customer_id", "inner")
+    lent, paid = deal_out_pairs(loans.where(F.col("customer_id").isNotNull()), rep)
+    matched = lent.join(paid.hint("merge"), ["customer_id", "part"], "inner").drop("part")
     paying = rep.select("customer_id").distinct()
     unmatched = loans.where(F.col("customer_id").isNotNull()).join(paying, "customer_id", "left_anti")
     unmatched = unmatched.unionByName(loans.where(F.col("customer_id").isNull()))

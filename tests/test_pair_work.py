@@ -1,4 +1,4 @@
-"""What pairs cost: the work of one side is done before loans meet repayments, and times of the usual form are read without a parser."""
+"""What pairs cost: one side's work is done before loans meet repayments, pairs are formed in many tasks, and usual times are read without a parser."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,3 +42,31 @@ def test_booking_months(spark):
     codes = spark.createDataFrame([(c,) for c in (202401, 999912, 100001, 202400, 202413, 20241, 2024010, -202401, 0, None)], "code int")
     got = codes.select(X.month_from_code(F.col("code"), strict=False).alias("m"), F.try_to_date(F.col("code").cast("string"), "yyyyMM").alias("p"))
     assert got.where(~F.col("m").eqNullSafe(F.col("p"))).count() == 0
+
+
+def _lent_and_paid(spark):
+    """50 customers with 2 loans and 4 payments each, and one with 3 loans and 60 payments, some of them alike."""
+    lent = spark.sql("SELECT id % 50 AS customer_id, '02-JAN-24' AS disb_date, '14 days' AS tenure, 100.0D + id AS loan_amount, 9.0D AS loan_fee FROM range(100)")
+    paid = spark.sql("SELECT id % 50 AS customer_id, '05-JAN-24' AS date_time, 10.0D + id AS amount, 202401 AS rep_month, 'Manual' AS repayment_type FROM range(200)")
+    lent = lent.union(spark.sql("SELECT 999L, '03-JAN-24', '14 days', 5.0D, 1.0D FROM range(3)"))
+    paid = paid.union(spark.sql("SELECT 999L, date_format(date_add(DATE'2024-01-05', CAST(id % 40 AS INT)), 'dd-MMM-yy'), 1.0D * (id % 40), 202401, 'Manual' FROM range(60)"))
+    return cleaning.clean_loans(lent), cleaning.clean_repayments(paid)
+
+
+@pytest.mark.parametrize("build", [lambda *tables: pairs.pairs_in_day_range(pairs.loan_pairs(*tables))])
+def test_pairs_are_formed_in_many_tasks(spark, build):
+    lent, paid = _lent_and_paid(spark)
+    sizes = build(lent, paid).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 50 * 2 * 4 + 3 * 60
+    assert len(sizes) > 2
+
+
+def test_busy_customers_are_dealt_out_without_losing_pairs(spark):
+    lent, paid = _lent_and_paid(spark)
+    assert [tuple(r) for r in pairs.busy_customers(lent, paid, 20).collect()] == [(999, 9)]
+    some, others = pairs.deal_out_pairs(lent, paid, 20)
+    assert others.where("customer_id = 999").select("part").distinct().count() > 4
+    dealt = some.join(others, ["customer_id", "part"]).drop("part")
+    plain = lent.join(paid, "customer_id")
+    assert dealt.count() == plain.count() == 580
+    assert dealt.exceptAll(plain).count() == 0
