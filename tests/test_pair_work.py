@@ -53,7 +53,7 @@ def _lent_and_paid(spark):
     return cleaning.clean_loans(lent), cleaning.clean_repayments(paid)
 
 
-@pytest.mark.parametrize("build", [lambda *tables: pairs.pairs_in_day_range(pairs.loan_pairs(*tables)), pairs.loan_pairs])
+@pytest.mark.parametrize("build", [lambda *tables: pairs.pairs_in_day_range(pairs.loan_pairs(*tables)), pairs.loan_pairs, pairs.pair_apr])
 def test_pairs_are_formed_in_many_tasks(spark, build):
     lent, paid = _lent_and_paid(spark)
     sizes = build(lent, paid).groupBy(F.spark_partition_id()).count().collect()
